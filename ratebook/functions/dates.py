@@ -16,7 +16,7 @@ def utc_date(ts: Column) -> Column:
 
 def parse_iso_date_strict(text: Column) -> Column:
     """``YYYY-MM-DD`` exactly (four-digit year, two-digit month and day, a real date); else NULL."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def window_start(today: Column) -> Column:

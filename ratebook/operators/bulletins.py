@@ -317,6 +317,10 @@ def reject_reason_summary(bulletins: DataFrame) -> DataFrame:
 
 
 def reject_duplicates(bulletins: DataFrame, stored_days: DataFrame) -> DataFrame:
+    return load_verdicts(parse_bulletins(bulletins), stored_days)
+
+
+def load_verdicts(parsed: DataFrame, stored_days: DataFrame) -> DataFrame:
     """Load verdict of each ``ok`` or ``duplicate`` file: first write wins.
 
     ``repeated_code`` (a code twice in the file), ``already_loaded`` (the day is
@@ -324,7 +328,7 @@ def reject_duplicates(bulletins: DataFrame, stored_days: DataFrame) -> DataFrame
     ``accepted``; at most one file per publisher and day is accepted.
     """
     key = ["source_id", "date_valid"]
-    parsed = parse_bulletins(bulletins).where(F.col("status").isin("ok", "duplicate"))
+    parsed = parsed.where(F.col("status").isin("ok", "duplicate"))
     ok = F.col("status") == "ok"
     # Rank among ok files only: a duplicate-status file is never an earlier copy.
     ranked = parsed.withColumn(

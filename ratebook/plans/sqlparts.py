@@ -120,3 +120,12 @@ CARRIED_DAYS_CTE = """spans AS (
 CARRY_FORWARD_SELECT = """SELECT c.source_id, c.date_valid, c.date_exchange_rate, r.country_name, r.currency_name,
     r.currency_ammount, r.currency_code, r.exchange_rate_amount
 FROM carried c JOIN fx_rates r ON r.source_id = c.source_id AND r.date_valid = c.date_exchange_rate"""
+
+
+def weekly_sql_over(prefix_ctes: str, week_expr: str, select: str) -> str:
+    """Weekly statement whose ``fx_rates`` and ``fx_days`` are defined by ``prefix_ctes``."""
+    return f"""WITH {prefix_ctes},
+{ANCHOR_CTE},
+{ANCHORED_PAIRS_CTE},
+{weekly_groups_cte(week_expr)}
+SELECT {select} FROM g"""
