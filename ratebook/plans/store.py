@@ -118,19 +118,38 @@ class Store:
         """Make both tables empty (old rows stay on disk but are no longer visible)."""
         self._commit(new_id(), "reset")
 
-    def append(self, rates: DataFrame, days: DataFrame, replace: bool = False) -> str:
+    def has_load(self, load_id: str) -> bool:
+        return any(load == load_id for _, _, load in self._commits())
+
+    def append(
+        self,
+        rates: DataFrame,
+        days: DataFrame,
+        replace: bool = False,
+        load_id: str | None = None,
+        extras: dict[str, DataFrame] | None = None,
+    ) -> str:
         """Append rate rows and day rows as one visible unit; returns the load id.
 
         With ``replace``, the same single marker also hides everything stored
         before, so a full reload is atomic too. Readers built before the call
         (including the ones the two frames were computed from) are unaffected.
         """
-        load_id = new_id()
+        load_id = load_id or new_id()
         rates.select(*schemas.RATE_COLUMNS).write.parquet(f"{self.root}/rates/load={load_id}")
         days.select(*schemas.DAY_COLUMNS).write.parquet(f"{self.root}/days/load={load_id}")
+        for name, df in (extras or {}).items():
+            df.write.parquet(f"{self.root}/{name}/load={load_id}")
         self._commit(load_id, "replace" if replace else "append")
         return load_id
 
+    def extra(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows written with the committed loads under ``extras[name]`` (all loads, resets ignored)."""
+        loads = [load for _, kind, load in self._commits() if kind != "reset"]
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/load={load}" for load in loads])
+
     def scratch(self, name: str) -> str:
         """A fresh folder inside the store for intermediate results of one job."""
         return f"{self.root}/scratch/{name}-{new_id()}"

@@ -37,6 +37,16 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def stream_glob(tables_dir: str, name: str) -> str:
+    """A glob matching the table's file or folder, usable as a file-stream source path.
+
+    A streaming file source lists a folder or a glob; a table stored as a
+    single ``{name}.parquet`` file is matched by the glob, a folder of files by
+    its ``/*`` children.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the files agree with it."""
     check_schema(spark.read.parquet(path).schema, schema, path)
