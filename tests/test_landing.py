@@ -119,3 +119,53 @@ def test_day_info_flags(spark):
     assert (info[2].week_day, info[2].working_day, info[2].correction_needed) == (0, True, True)
     assert (info[3].week_day, info[3].working_day, info[3].correction_needed) == (4, True, False)
     assert info[1].annual_serial_number == 4
+
+
+def test_render_matches_sql(spark, small_dir):
+    assert_matches_sql(landing.render_bulletins(spark, small_dir), landing.RENDER_BULLETINS_SQL, small_dir)
+
+
+def test_render_then_parse_round_trip(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from ratebook.compare import diff
+    from ratebook.sources import tables
+
+    rendered = landing.render_bulletins(spark, small_dir)
+    as_files = rendered.select(
+        F.xxhash64("source_id", "date_valid").alias("file_id"),
+        "source_id",
+        "date_valid",
+        F.concat_ws("/", F.col("source_id").cast("string"), F.col("date_valid").cast("string")).alias("file_path"),
+        F.current_timestamp().alias("landed_at"),
+        F.lit(200).cast("smallint").alias("http_status"),
+        "body",
+    )
+    parsed = B.bulletin_rates(as_files).drop("file_id")
+    key = ["source_id", "date_valid"]
+    stored = tables.rates(spark, small_dir).join(rendered.select(*key), key, "left_semi")
+    expected = stored.where(F.col("currency_code").isNotNull()).distinct()
+    # Days whose stored rows repeat a code with another rate cannot form a valid bulletin.
+    repeated = expected.groupBy(*key, "currency_code").count().where("count > 1").select(*key)
+    expected = expected.join(repeated, key, "left_anti")
+    assert parsed.join(repeated, key, "left_semi").count() == 0
+    problem = diff([tuple(r) for r in parsed.collect()], [tuple(r) for r in expected.select(*parsed.columns).collect()])
+    assert not problem, problem
+
+
+def test_fetch_lands_each_response(spark, tmp_path):
+    from ratebook.operators import calendar_tables as cal
+    from ratebook.sources import fetch
+
+    folder = tmp_path / "bulletins"
+    folder.mkdir()
+    (folder / "05.01.2024.txt").write_text(GOOD, encoding="utf-8")
+    sources = spark.createDataFrame(
+        [(7, "test", f"file://{folder}/{{DD.MM.YYYY}}.txt", dt.datetime(2024, 1, 1))], schemas.SOURCES
+    )
+    urls = cal.bulletin_urls(sources, cal.literal_bounds(spark, dt.date(2024, 1, 5), dt.date(2024, 1, 6)))
+    landed = fetch.fetch_bulletins(urls, str(tmp_path / "landed"), parallelism=2)
+    rows = {r.date_valid: r for r in landed.collect()}
+    assert rows[dt.date(2024, 1, 5)].body == GOOD and rows[dt.date(2024, 1, 5)].http_status == 200
+    assert rows[dt.date(2024, 1, 6)].body is None and rows[dt.date(2024, 1, 6)].http_status is None
+    assert [r.status for r in B.parse_bulletins(landed).orderBy("date_valid").collect()] == ["ok", "fetch_failed"]
