@@ -82,3 +82,30 @@ def weekly_mart_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store.fresh(spark, "merge", base_dir=tables_dir)
     store.write_models({"weekly_mart": weekly.weekly_mart(store.rates(), store.days())})
     return merge_new_days(store, store.model("weekly_mart"), tables.bulletins(spark, tables_dir))
+
+
+
+def _sql() -> str:
+    """Mart over the stored tables plus every landed day they lack, loaded from its first ok file."""
+    from ratebook.plans import sqlparts as q
+    from ratebook.plans.landing import PARSED_CTE, RANKED_AGAINST_STORED_CTE, RATES_OF_OK_FILES, _day_info_select
+
+    return q.weekly_sql_over(
+        f"""{PARSED_CTE}, {RANKED_AGAINST_STORED_CTE},
+chosen AS (SELECT file_id FROM ranked WHERE status = 'ok' AND rk = 1 AND NOT stored),
+new_rates AS ({RATES_OF_OK_FILES} WHERE file_id IN (SELECT file_id FROM chosen)),
+new_days AS ({_day_info_select()} AND file_id IN (SELECT file_id FROM chosen)),
+fx_rates AS (
+    SELECT * FROM main.fx_rates
+    UNION ALL SELECT source_id, date_valid, country_name, currency_name, currency_ammount, currency_code,
+        exchange_rate_amount FROM new_rates),
+fx_days AS (
+    SELECT * FROM main.fx_days
+    UNION ALL SELECT source_id, date_valid, date_exchange_rate, annual_serial_number, week_day, working_day,
+        correction_needed FROM new_days)""",
+        q.CALENDAR_WEEK,
+        q.WEEKLY_MART_SELECT,
+    )
+
+
+WEEKLY_MART_MERGE_SQL = _sql()

@@ -67,3 +67,22 @@ def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_weekly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store.fresh(spark, "stream-mart", base_dir=tables_dir)
     return stream_weekly_mart_into(store, tables.stream_glob(tables_dir, "rate_bulletins"))
+
+
+
+def _sql():
+    """Statements of the final results: streaming is checked against one batch over all files."""
+    from ratebook.plans.landing import PARSED_CTE, RANKED_AGAINST_STORED_CTE
+
+    ingest_sql = f"""WITH {PARSED_CTE}, {RANKED_AGAINST_STORED_CTE}
+SELECT file_id, source_id, date_valid,
+    CASE WHEN status = 'ok' AND rk = 1 AND NOT stored THEN 'loaded' WHEN status = 'ok' THEN 'duplicate' ELSE status END
+        AS status,
+    CAST(CASE WHEN status = 'ok' AND rk = 1 AND NOT stored THEN len(recs) ELSE 0 END AS INTEGER) AS n_rates
+FROM ranked"""
+    rejects_sql = f"""WITH {PARSED_CTE}
+SELECT file_id, source_id, date_valid, status, reason, landed_at FROM parsed WHERE status <> 'ok'"""
+    return ingest_sql, rejects_sql, merge.WEEKLY_MART_MERGE_SQL
+
+
+STREAM_INGEST_SQL, STREAM_REJECTS_SQL, STREAM_WEEKLY_MART_SQL = _sql()

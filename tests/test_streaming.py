@@ -83,3 +83,18 @@ def test_stream_weekly_mart_equals_rebuild(spark, small_dir):
     full = weekly.weekly_mart(store.rates(), store.days())
     problem = diff(spark_rows(mart), spark_rows(full))
     assert not problem, problem
+
+
+def test_registered_streams_match_sql(spark, small_dir):
+    from tests.helpers import assert_matches_sql
+
+    assert_matches_sql(jobs.stream_ingest(spark, small_dir), jobs.STREAM_INGEST_SQL, small_dir)
+    assert_matches_sql(jobs.stream_rejects(spark, small_dir), jobs.STREAM_REJECTS_SQL, small_dir)
+    assert_matches_sql(jobs.stream_weekly_mart(spark, small_dir), jobs.STREAM_WEEKLY_MART_SQL, small_dir)
+
+
+def test_registered_merge_matches_sql(spark, odd_dir):
+    from ratebook.plans import merge
+    from tests.helpers import assert_matches_sql
+
+    assert_matches_sql(merge.weekly_mart_merge(spark, odd_dir), merge.WEEKLY_MART_MERGE_SQL, odd_dir)
