@@ -97,8 +97,12 @@ def parse_rate(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_COMMA_PATTERN), F.round(literal.try_cast("decimal(38,4)"), 3))
 
 
+# Record faults, by the order in which they are reported: 0 is a clean record.
+RECORD_FAULTS = ["field_count", "bad_number", "out_of_range", "too_long"]
+
+
 def parse_record(line: Column) -> Column:
-    """One record line as a struct of raw fields, typed values and fault flags."""
+    """One record line as a struct: ``fault`` (0 when clean, else 1 + index in ``RECORD_FAULTS``) and typed fields."""
     fields = F.split(line, r"\|", -1)
     country, currency = F.get(fields, 0), F.get(fields, 1)
     amount_text, code, rate_text = F.get(fields, 2), F.get(fields, 3), F.get(fields, 4)
@@ -106,15 +110,20 @@ def parse_record(line: Column) -> Column:
     amount = F.when(amount_is_int, amount_text.try_cast("smallint"))
     rate_is_number = rate_text.rlike(DECIMAL_COMMA_PATTERN)
     rate = parse_rate(rate_text)
-    return F.struct(
-        (F.size(fields) != 5).alias("bad_fields"),
-        (~amount_is_int | ~rate_is_number).alias("bad_number"),
-        (amount.isNull() | rate.isNull() | (F.abs(rate) >= RATE_LIMIT)).alias("out_of_range"),
-        (
+    fault = (
+        F.when(F.size(fields) != 5, F.lit(1))
+        .when(~amount_is_int | ~rate_is_number, F.lit(2))
+        .when(amount.isNull() | rate.isNull() | (F.abs(rate) >= RATE_LIMIT), F.lit(3))
+        .when(
             (F.length(country) > NAME_MAX_CHARS)
             | (F.length(currency) > NAME_MAX_CHARS)
-            | (F.length(code) > CODE_CHARS)
-        ).alias("too_long"),
+            | (F.length(code) > CODE_CHARS),
+            F.lit(4),
+        )
+        .otherwise(F.lit(0))
+    )
+    return F.struct(
+        fault.alias("fault"),
         country.alias("country_name"),
         currency.alias("currency_name"),
         amount.alias("currency_ammount"),
@@ -123,8 +132,45 @@ def parse_record(line: Column) -> Column:
     )
 
 
-def _any(records: Column, flag: str) -> Column:
-    return F.exists(records, lambda r: r[flag])
+def first_record_fault(records: Column) -> Column:
+    """The earliest-listed fault kind found in any record (as in ``RECORD_FAULTS``), or NULL."""
+    worst = F.aggregate(
+        records,
+        F.lit(99),
+        lambda acc, r: F.when((r["fault"] > 0) & (r["fault"] < acc), r["fault"]).otherwise(acc),
+    )
+    return F.when(worst < 99, F.element_at(F.array(*[F.lit(x) for x in RECORD_FAULTS]), worst))
+
+
+def _has_repeated_code(records: Column) -> Column:
+    codes = F.transform(records, lambda r: r["currency_code"])
+    return F.size(F.array_distinct(codes)) < F.size(codes)
+
+
+def spread_for_parsing(bulletins: DataFrame) -> DataFrame:
+    """Spread files over the cluster when the input has fewer partitions than cores.
+
+    Parsing is CPU-bound per file. Large inputs already arrive in many splits
+    and are left alone (no shuffle); a small table stored as one row group
+    would otherwise be parsed by a single task.
+    """
+    if bulletins.isStreaming:
+        return bulletins
+    cores = bulletins.sparkSession.sparkContext.defaultParallelism
+    if bulletins.rdd.getNumPartitions() >= cores:
+        return bulletins
+    return bulletins.repartition(cores)
+
+
+def with_status(parsed: DataFrame, *statuses: str) -> DataFrame:
+    """Rows of a parsed frame whose status is one of ``statuses``.
+
+    The test is applied by a generator rather than a filter: the optimizer
+    pushes filters below projections, which would inline and re-run the whole
+    parse for every reference to the status inside the filter.
+    """
+    keep = F.when(F.col("status").isin(*statuses), F.array(F.lit(True)))
+    return parsed.select("*", F.explode(keep).alias("_keep")).drop("_keep")
 
 
 def parse_bulletins(bulletins: DataFrame) -> DataFrame:
@@ -136,7 +182,7 @@ def parse_bulletins(bulletins: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     lines = body_lines(body)
-    staged = bulletins.select(
+    staged = spread_for_parsing(bulletins).select(
         "*",
         F.when(body.isNotNull(), lines).alias("_lines"),
     ).select(
@@ -149,22 +195,23 @@ def parse_bulletins(bulletins: DataFrame) -> DataFrame:
         header_date(F.col("_line0")).alias("_hdate"),
         header_serial(F.col("_line0")).alias("_hserial"),
     )
+    staged = staged.select(
+        "*",
+        first_record_fault(F.col("records")).alias("_record_fault"),
+        _has_repeated_code(F.col("records")).alias("_repeated"),
+    )
     recs = F.col("records")
     http = F.col("http_status")
     fetch_failed = body.isNull() | http.isNull() | (http < 200) | (http > 299)
     empty = (F.col("_line0") == "") | F.col("_line1").isNull() | (F.col("_line1") == "") | (F.size(recs) == 0)
     bad_header = F.col("_hdate").isNull() | F.col("_hserial").isNull()
-    codes = F.transform(recs, lambda r: r["currency_code"])
-    repeated = F.size(F.array_distinct(codes)) < F.size(codes)
+    record_fault = F.col("_record_fault")
     reason = (
         F.when(fetch_failed, "http")
         .when(empty, "empty")
         .when(bad_header, "bad_header")
-        .when(_any(recs, "bad_fields"), "field_count")
-        .when(_any(recs, "bad_number"), "bad_number")
-        .when(_any(recs, "out_of_range"), "out_of_range")
-        .when(_any(recs, "too_long"), "too_long")
-        .when(repeated, "repeated_code")
+        .when(record_fault.isNotNull(), record_fault)
+        .when(F.col("_repeated"), "repeated_code")
     )
     status = (
         F.when(reason.isNull(), "ok")
@@ -223,9 +270,13 @@ RATE_FIELDS = ["country_name", "currency_name", "currency_ammount", "currency_co
 
 
 def rates_of(parsed: DataFrame) -> DataFrame:
-    """Typed rate rows of the ``ok`` files of a parsed frame, stamped with the requested date."""
-    ok = parsed.where(F.col("status") == "ok")
-    exploded = ok.select("file_id", "source_id", "date_valid", F.explode("records").alias("r"))
+    """Typed rate rows of the ``ok`` files of a parsed frame, stamped with the requested date.
+
+    The status test sits inside the generator rather than in a filter, so the
+    optimizer cannot push it below the parse and evaluate the parse twice.
+    """
+    ok_records = F.when(F.col("status") == "ok", F.col("records"))
+    exploded = parsed.select("file_id", "source_id", "date_valid", F.explode(ok_records).alias("r"))
     return exploded.select("file_id", "source_id", "date_valid", *[F.col(f"r.{c}").alias(c) for c in RATE_FIELDS])
 
 
@@ -235,13 +286,13 @@ def bulletin_rates(bulletins: DataFrame) -> DataFrame:
 
 def bulletin_rejects(bulletins: DataFrame) -> DataFrame:
     """Every file that cannot load, with its status and the first reason found."""
-    parsed = parse_bulletins(bulletins)
-    return parsed.where(F.col("status") != "ok").select("file_id", "source_id", "date_valid", "status", "reason")
+    parsed = with_status(parse_bulletins(bulletins), *[x for x in STATUS_ORDER if x != "ok"])
+    return parsed.select("file_id", "source_id", "date_valid", "status", "reason")
 
 
 def day_info_of(parsed: DataFrame) -> DataFrame:
     """The day row each ``ok`` file would store."""
-    ok = parsed.where(F.col("status") == "ok")
+    ok = with_status(parsed, "ok")
     d = F.col("date_valid")
     working = is_working_day(d)
     return ok.select(
@@ -267,7 +318,7 @@ def arrival_order() -> Window:
 
 def first_ok_files(parsed: DataFrame) -> DataFrame:
     """For each publisher and requested day, the first ``ok`` file by arrival (the one to load)."""
-    ok = parsed.where(F.col("status") == "ok")
+    ok = with_status(parsed, "ok")
     ranked = ok.withColumn("_rank", F.row_number().over(arrival_order()))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
@@ -328,7 +379,7 @@ def load_verdicts(parsed: DataFrame, stored_days: DataFrame) -> DataFrame:
     ``accepted``; at most one file per publisher and day is accepted.
     """
     key = ["source_id", "date_valid"]
-    parsed = parsed.where(F.col("status").isin("ok", "duplicate"))
+    parsed = with_status(parsed, "ok", "duplicate")
     ok = F.col("status") == "ok"
     # Rank among ok files only: a duplicate-status file is never an earlier copy.
     ranked = parsed.withColumn(

@@ -48,7 +48,7 @@ def replay_load_requests(
 ) -> tuple[DataFrame, DataFrame]:
     """Final stored rates and days after replaying every command against the landed files."""
     parsed = B.parse_bulletins(bulletins)
-    ok = parsed.where(F.col("status") == "ok")
+    ok = B.with_status(parsed, "ok")
     first_ok = ok.groupBy(*DAY_KEY).agg(F.min(F.struct("landed_at", "file_path", "file_id")).alias("f")).select(
         *DAY_KEY, F.col("f.landed_at").alias("f_landed"), F.col("f.file_id").alias("file_id")
     )
@@ -86,7 +86,8 @@ def replay_load_requests(
     )
     inc_loaded = inc_ok.join(base_keys, DAY_KEY, "left_anti")
     loaded_files = init_loaded.select("file_id").unionByName(inc_loaded.select("file_id"))
-    picked = parsed.join(loaded_files, "file_id", "left_semi")
+    # Only the chosen files are parsed again, for the rows they store.
+    picked = B.parse_bulletins(bulletins.join(loaded_files, "file_id", "left_semi"))
     final_rates = kept_rates.select(*schemas.RATE_COLUMNS).unionByName(B.rates_of(picked).select(*schemas.RATE_COLUMNS))
     final_days = kept_days.select(*schemas.DAY_COLUMNS).unionByName(B.day_info_of(picked).select(*schemas.DAY_COLUMNS))
     return final_rates, final_days

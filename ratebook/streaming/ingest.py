@@ -131,7 +131,7 @@ def ingest_report(store: Store, query_name: str = "ingest") -> DataFrame:
 
 def run_rejects(stream: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True) -> None:
     """Quarantine rejected files as they land: an exactly-once Parquet sink of their status and reason."""
-    rejected = B.parse_bulletins(stream).where(F.col("status") != "ok")
+    rejected = B.with_status(B.parse_bulletins(stream), *[s for s in B.STATUS_ORDER if s != "ok"])
     out = rejected.select("file_id", "source_id", "date_valid", "status", "reason", "landed_at")
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
