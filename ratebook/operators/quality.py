@@ -54,27 +54,21 @@ def check_days_calendar(days: DataFrame) -> DataFrame:
     """Stored day flags that disagree with the calendar or with each other, one row per issue."""
     d = F.col("date_valid")
     stale = F.col("working_day") & (F.col("date_exchange_rate") != d)
+    checks = [
+        ("week_day", F.col("week_day").eqNullSafe(week_day(d)), F.col("week_day").cast("string")),
+        ("working_day", F.col("working_day").eqNullSafe(is_working_day(d)), _flag_text("working_day")),
+        ("correction", F.col("correction_needed").eqNullSafe(stale), _flag_text("correction_needed")),
+    ]
     issues = F.array(
-        F.struct(
-            F.lit("week_day").alias("issue"),
-            (~F.col("week_day").eqNullSafe(week_day(d))).alias("bad"),
-            F.col("week_day").cast("string").alias("stored_value"),
-        ),
-        F.struct(
-            F.lit("working_day").alias("issue"),
-            (~F.col("working_day").eqNullSafe(is_working_day(d))).alias("bad"),
-            _flag_text("working_day").alias("stored_value"),
-        ),
-        F.struct(
-            F.lit("correction").alias("issue"),
-            (~F.col("correction_needed").eqNullSafe(stale)).alias("bad"),
-            _flag_text("correction_needed").alias("stored_value"),
-        ),
+        *[
+            F.when(~agrees, F.struct(F.lit(name).alias("issue"), value.alias("stored_value")))
+            for name, agrees, value in checks
+        ]
     )
-    flagged = days.where(d.isNotNull()).select(
-        "source_id", "date_valid", F.explode(F.filter(issues, lambda s: s["bad"])).alias("i")
+    flagged = days.where(d.isNotNull()).select("source_id", "date_valid", F.explode(issues).alias("i"))
+    return flagged.where(F.col("i").isNotNull()).select(
+        "source_id", "date_valid", F.col("i.issue").alias("issue"), F.col("i.stored_value").alias("stored_value")
     )
-    return flagged.select("source_id", "date_valid", F.col("i.issue").alias("issue"), F.col("i.stored_value").alias("stored_value"))
 
 
 def run_data_tests(rates: DataFrame, days: DataFrame) -> DataFrame:

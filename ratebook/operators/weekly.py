@@ -15,11 +15,12 @@ Two week keys are supported:
 
 Plan shape: the anchor is a per-publisher aggregate of the day table; it is
 joined to the day table (one row per publisher-day, so no publisher can skew
-it) and trims it *before* the large join with the rates. The rates are then
-shuffled once on the join key, and the weekly aggregate does a map-side
-partial aggregation before its own shuffle. Nothing is broadcast by hint: the
-day table grows with the number of publishers, so the choice is left to
-adaptive execution, which broadcasts only what it measured to be small.
+it) and trims it *before* the large join with the rates. The day table grows
+with the number of publishers, so it is never broadcast: both sides are
+shuffled on ``(source_id, date_valid)`` and the day side, about a tenth of the
+rates, is hashed per partition (``shuffle_hash``), which avoids sorting the
+rates. The weekly aggregate does a map-side partial aggregation before its own
+shuffle, so a week group crosses the network once per map task.
 """
 
 from __future__ import annotations
@@ -59,6 +60,16 @@ def trim_leading_week(rates: DataFrame, days: DataFrame) -> DataFrame:
     return anchored.where(F.col("date_valid") >= F.col("first_monday")).select(*schemas.RATE_COLUMNS)
 
 
+def join_day_facts(rates: DataFrame, day_facts: DataFrame) -> DataFrame:
+    """Inner equi-join of rate rows to day rows on ``(source_id, date_valid)``, hashing the day side.
+
+    Used where an aggregation follows: the shuffle on the join key spreads the
+    join and the partial aggregation over all tasks. Plain detail joins leave
+    the strategy to Spark's size statistics instead.
+    """
+    return rates.join(day_facts.hint("shuffle_hash"), KEYS)
+
+
 def rates_with_calendar(rates: DataFrame, days: DataFrame) -> DataFrame:
     """Rate columns of each pair, then the day's stored weekday and working-day flag."""
     day_facts = days.select(*KEYS, "week_day", "working_day")
@@ -81,7 +92,7 @@ def anchored_pairs(rates: DataFrame, days: DataFrame) -> DataFrame:
         .where(F.col("date_valid") >= F.col("first_monday"))
         .select(*KEYS, "week_day", "working_day", "correction_needed")
     )
-    return rates.join(kept_days, KEYS)
+    return join_day_facts(rates, kept_days)
 
 
 def week_key(mode: str) -> Column:
