@@ -168,8 +168,8 @@ def require_working_average(weekly: DataFrame) -> DataFrame:
         F.lit(" starting "),
         F.col("start_date").cast("string"),
     )
-    checked = F.when(avg.isNull(), F.raise_error(message).cast("decimal(7,3)")).otherwise(avg)
-    return weekly.withColumn("exchange_rate_average_working_days", checked)
+    # A predicate rather than a column, so that no action (a count included) can prune the check away.
+    return weekly.where(F.when(avg.isNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
 
 
 def weekly_mart_strict(rates: DataFrame, days: DataFrame) -> DataFrame:

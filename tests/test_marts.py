@@ -37,3 +37,29 @@ def test_matches_sql(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_with_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_strict_mart_fails_on_group_without_working_day(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ratebook import schemas
+    from ratebook.operators import weekly
+
+    # Made-up rates: Monday 2024-05-27 to Sunday 2024-06-02, one currency; June 1-2 form a weekend-only group.
+    dates = [dt.date(2024, 5, 27) + dt.timedelta(days=i) for i in range(7)]
+    values = [10, 11, 12, 13, 14, 14, 14]
+    rates = spark.createDataFrame(
+        [(1, d, "EMU", "euro", 1, "EUR", Decimal(v)) for d, v in zip(dates, values)], schemas.RATES
+    )
+    days = spark.createDataFrame(
+        [(1, d, d, 1, d.weekday(), d.weekday() < 5, False) for d in dates], schemas.DAYS
+    )
+    lenient = weekly.weekly_mart(rates, days, "month_offset").collect()
+    assert any(r.exchange_rate_average_working_days is None for r in lenient)
+    with pytest.raises(Exception, match="no working day"):
+        weekly.weekly_mart_strict(rates, days).count()
+    calendar = weekly.weekly_mart(rates, days).collect()
+    assert [(r.week_desc, str(r.exchange_rate_average_all_days), str(r.exchange_rate_average_working_days)) for r in calendar] == [
+        ("2024-05-27_2024-06-02", "12.571", "12.000")
+    ]
