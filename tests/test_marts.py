@@ -63,3 +63,67 @@ def test_strict_mart_fails_on_group_without_working_day(spark):
     assert [(r.week_desc, str(r.exchange_rate_average_all_days), str(r.exchange_rate_average_working_days)) for r in calendar] == [
         ("2024-05-27_2024-06-02", "12.571", "12.000")
     ]
+
+
+def _weekly_case(spark, rows, mode):
+    """Weekly mart rows for one made-up currency given (date, rate, amount) rows; days hold exactly those dates."""
+    from decimal import Decimal
+
+    from ratebook import schemas
+    from ratebook.functions.calendar import is_working_day
+    from ratebook.operators import weekly
+    from pyspark.sql import functions as F
+
+    rates = spark.createDataFrame(
+        [(1, d, "EMU", "euro", amount, "EUR", Decimal(rate)) for d, rate, amount in rows], schemas.RATES
+    )
+    dates = spark.createDataFrame([(d,) for d, _, _ in rows], "date_valid date")
+    days = dates.select(
+        F.lit(1).cast("bigint").alias("source_id"),
+        "date_valid",
+        F.col("date_valid").alias("date_exchange_rate"),
+        F.lit(1).cast("smallint").alias("annual_serial_number"),
+        F.weekday("date_valid").cast("smallint").alias("week_day"),
+        is_working_day(F.col("date_valid")).alias("working_day"),
+        F.lit(False).alias("correction_needed"),
+    )
+    out = weekly.weekly_mart(rates, days, mode).orderBy("start_date").collect()
+    return [
+        (r.week_desc, str(r.exchange_rate_average_all_days), str(r.exchange_rate_average_working_days)) for r in out
+    ]
+
+
+def _span(start, values, amount=1):
+    import datetime as dt
+
+    first = dt.date.fromisoformat(start)
+    return [(first + dt.timedelta(days=i), v, amount) for i, v in enumerate(values)]
+
+
+@pytest.mark.parametrize("mode", ["calendar", "month_offset"])
+def test_leading_trim_holiday_and_rounding_tie(spark, mode):
+    # 2023-12-30..2024-01-09: the Saturday and Sunday before the first Monday are dropped; 1 January is a holiday.
+    values = ["24.700"] * 3 + ["24.680", "24.670", "24.660"] + ["24.650"] * 3 + ["24.500", "24.501"]
+    got = _weekly_case(spark, _span("2023-12-30", values), mode)
+    assert got == [("2024-01-01_2024-01-07", "24.666", "24.665"), ("2024-01-08_2024-01-09", "24.501", "24.501")]
+
+
+def test_week_split_and_merge_by_mode(spark):
+    split = _span("2024-01-29", ["10", "11", "12", "13", "14", "14", "14"])
+    assert _weekly_case(spark, split, "calendar") == [("2024-01-29_2024-02-04", "12.571", "12.000")]
+    assert _weekly_case(spark, split, "month_offset") == [
+        ("2024-01-29_2024-01-31", "11.000", "11.000"),
+        ("2024-02-01_2024-02-04", "13.750", "13.500"),
+    ]
+    import datetime as dt
+
+    merged = [(dt.date(2023, 2, 6), "10", 1), (dt.date(2023, 3, 6), "20", 1)]
+    assert _weekly_case(spark, merged, "calendar") == [
+        ("2023-02-06_2023-02-06", "10.000", "10.000"),
+        ("2023-03-06_2023-03-06", "20.000", "20.000"),
+    ]
+    assert _weekly_case(spark, merged, "month_offset") == [("2023-02-06_2023-03-06", "15.000", "15.000")]
+
+
+def test_no_monday_gives_no_rows(spark):
+    assert _weekly_case(spark, _span("2024-01-02", ["1"] * 6), "calendar") == []
