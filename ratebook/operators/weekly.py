@@ -10,7 +10,7 @@ Two week keys are supported:
 
 * ``calendar`` (default): the Monday-to-Sunday calendar week of ``date_valid``;
 * ``month_offset``: day of month minus the stored weekday, with no month or
-  year in it. This is the key the original weekly SQL grouped by; it splits a
+  year in it, kept so that reports built on it can be reproduced; it splits a
   week at a month end and merges weeks of different months that share it.
 
 Plan shape: the anchor is a per-publisher aggregate of the day table; it is

@@ -3,7 +3,7 @@
 Stage views read the stored tables; the core tables are full copies written
 as a new version on every rebuild (never updated in place); the daily detail
 and weekly mart views read the core copies, so a new load shows in them only
-after the next rebuild, as in the original layered design.
+after the next rebuild: readers see a consistent model version.
 """
 
 from __future__ import annotations
