@@ -54,14 +54,21 @@ def is_fixed_holiday(date: Column) -> Column:
 
 
 def is_holiday(date: Column) -> Column:
-    easter = easter_sunday(F.year(date))
+    # Easter is referenced once (as a day offset): repeating its large expression
+    # would push the generated code past the size where Spark stops compiling it.
+    from_easter = F.datediff(date, easter_sunday(F.year(date)))
     return (
         is_fixed_holiday(date)
-        | (date == F.date_add(easter, 1))
-        | ((F.year(date) >= GOOD_FRIDAY_FROM_YEAR) & (date == F.date_sub(easter, 2)))
+        | (from_easter == 1)
+        | ((F.year(date) >= GOOD_FRIDAY_FROM_YEAR) & (from_easter == -2))
     )
 
 
 def is_working_day(date: Column) -> Column:
-    """True on Monday-Friday dates that are not public holidays; NULL for a NULL date."""
-    return F.when(date.isNotNull(), (F.weekday(date) < 5) & ~is_holiday(date))
+    """True on Monday-Friday dates that are not public holidays; NULL for a NULL date.
+
+    Plain boolean logic on purpose: wrapping the holiday test in a CASE WHEN
+    makes the generated code too large for Spark to compile, and evaluation
+    falls back to the interpreter (about 25 times slower).
+    """
+    return (F.weekday(date) < 5) & ~is_holiday(date)

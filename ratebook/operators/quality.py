@@ -59,14 +59,16 @@ def check_days_calendar(days: DataFrame) -> DataFrame:
         ("working_day", F.col("working_day").eqNullSafe(is_working_day(d)), _flag_text("working_day")),
         ("correction", F.col("correction_needed").eqNullSafe(stale), _flag_text("correction_needed")),
     ]
+    # Plain structs with a flag, filtered after the explode: a CASE WHEN around the
+    # calendar test would make the generated code too large to compile.
     issues = F.array(
         *[
-            F.when(~agrees, F.struct(F.lit(name).alias("issue"), value.alias("stored_value")))
+            F.struct(F.lit(name).alias("issue"), (~agrees).alias("bad"), value.alias("stored_value"))
             for name, agrees, value in checks
         ]
     )
     flagged = days.where(d.isNotNull()).select("source_id", "date_valid", F.explode(issues).alias("i"))
-    return flagged.where(F.col("i").isNotNull()).select(
+    return flagged.where(F.col("i.bad")).select(
         "source_id", "date_valid", F.col("i.issue").alias("issue"), F.col("i.stored_value").alias("stored_value")
     )
 
