@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import chunks, licenses, neighbours, personal_data, pieces, simhash, token_counts, toxicity, urls
+from ratebook.llm import benchmarks, chunks, licenses, neighbours, personal_data, pieces, simhash, token_counts, toxicity, urls
 
 TOKEN_LIMIT = 512
 #: Documents that score so much or more are taken to be toxic.
@@ -133,6 +133,11 @@ def toxicity_index(spark: SparkSession, tables_dir: str, documents: DataFrame) -
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, and the verdict."""
     documents = _documents(spark, tables_dir)
-    scored = toxicity.score(documents, toxicity_index(spark, tables_dir, documents))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "evidence")
+    judged = toxicity.judgement(F.col("text"), toxicity_index(spark, tables_dir, documents))
+    predicted = (judged["score"] >= TOXIC_FROM).cast("int").alias("predicted")
+    return documents.select("doc_id", held_out().alias("held_out"), judged["score"].alias("score"), predicted, judged["evidence"].alias("evidence"))
+
+
+def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the place and likeness of each copy."""
+    return benchmarks.find_items(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
