@@ -8,20 +8,26 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once. Word lists take some twenty times the memory of the text they come from.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[str]]:
-    """The texts in order, null as the empty text, in lists of about ``limit`` bytes; a longer text comes alone."""
-    sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4)) if len(texts) else []
+def row_slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """The strings or lists in order, in slices of about ``limit`` bytes or items; a longer one comes alone."""
+    sizes = np.diff(np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, values.offset * 4)) if len(values) else []
     start, total = 0, 0
     for i, size in enumerate(sizes):
         if total and total + size > limit:
-            yield [t or "" for t in texts.slice(start, i - start).to_pylist()]
+            yield values.slice(start, i - start)
             start, total = i, 0
         total += int(size)
-    if start < len(texts):
-        yield [t or "" for t in texts.slice(start).to_pylist()]
+    if start < len(values):
+        yield values.slice(start)
+
+
+def text_slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, null as the empty text, in lists of bounded size."""
+    for part in row_slices(texts, SLICE_BYTES):
+        yield [t or "" for t in part.to_pylist()]
 
 
 def ragged_take(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

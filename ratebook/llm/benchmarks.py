@@ -103,7 +103,8 @@ def _searcher(items: Broadcast, least: float) -> Callable[[Column], Column]:
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fields = [("item", pa.int64()), ("likeness", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]
         for batch in batches:
-            yield pa.array([items.value.find(t, least) for part in text_slices(batch) for t in part], pa.list_(pa.struct(fields)))
+            for part in text_slices(batch):
+                yield pa.array([items.value.find(t, least) for t in part], pa.list_(pa.struct(fields)))
 
     return F.arrow_udf(search, COPIES)
 

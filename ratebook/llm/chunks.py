@@ -81,7 +81,8 @@ def share(one: str, other: str) -> float:
 
 def _fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        yield pa.array([f for part in text_slices(batch) for f in fingerprints(part)], pa.string())
+        for part in text_slices(batch):
+            yield pa.array(fingerprints(part), pa.string())
 
 
 def _shares(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -102,9 +102,10 @@ def find_notices(texts: DataFrame, notices: Iterable[Notice] = NOTICES, text: st
     def scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = NoticeFinder(notices)
         for batch in batches:
-            rows = [finder.find(t) for part in text_slices(batch) for t in part]
-            counts = pa.array([n for n, _ in rows], pa.int64())
-            yield pa.StructArray.from_arrays([counts, pa.array([p for _, p in rows], FOUND)], ["n_words", "notices"])
+            for part in text_slices(batch):
+                rows = [finder.find(t) for t in part]
+                counts = pa.array([n for n, _ in rows], pa.int64())
+                yield pa.StructArray.from_arrays([counts, pa.array([p for _, p in rows], FOUND)], ["n_words", "notices"])
 
     scan = scanned(F.col(text))
     return texts.withColumns({"n_words": scan["n_words"], "notices": scan["notices"]})

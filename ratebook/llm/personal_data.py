@@ -317,7 +317,8 @@ SPANS_TYPE = "array<struct<kind: string, start: long, end: long, fixed_form: boo
 
 def _spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        yield pa.array([s for part in text_slices(batch) for s in find_spans(part)], SPANS)
+        for part in text_slices(batch):
+            yield pa.array(find_spans(part), SPANS)
 
 
 def find_personal_data(texts: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -341,7 +342,8 @@ def masked(text: str) -> str:
 
 def _masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        yield pa.array([masked(t) for part in text_slices(batch) for t in part], pa.string())
+        for part in text_slices(batch):
+            yield pa.array([masked(t) for t in part], pa.string())
 
 
 def mask_personal_data(texts: DataFrame, text: str = "text") -> DataFrame:

@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from ratebook.llm.batches import offsets_of, ragged_take, text_slices
+from ratebook.llm.batches import offsets_of, ragged_take, row_slices, text_slices
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 #: Distinct words a worker remembers; beyond that it starts afresh. Results do not depend on it.
 REMEMBERED_WORDS = 400_000
+#: Words merged, and identifiers decoded, at once.
+SLICE_WORDS, SLICE_IDS = 40_000, 400_000
 
 
 class PieceModel:
@@ -147,7 +149,7 @@ class PieceModel:
         split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self.known))
         if new:
-            ids, sizes = self.merge(new)
+            ids, sizes = map(np.concatenate, zip(*(self.merge(new[i : i + SLICE_WORDS]) for i in range(0, len(new), SLICE_WORDS)), strict=True))
             self.word_start = np.concatenate([self.word_start, len(self.word_ids) + np.cumsum(sizes) - sizes])
             self.word_ids = np.concatenate([self.word_ids, ids])
             self.word_size = np.concatenate([self.word_size, sizes])
@@ -238,12 +240,10 @@ def encode(texts: DataFrame, model_path: str, text: str = "text", ids: str = "id
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(proto.value)
         for batch in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
             for texts in text_slices(batch):
                 flat, sizes = model.encode(texts)
                 full = np.insert(flat, np.cumsum(sizes), model.end_id)
-                parts.append(pa.ListArray.from_arrays(offsets_of(sizes + 1), full.astype(np.int32)))
-            yield pa.concat_arrays(parts)
+                yield pa.ListArray.from_arrays(offsets_of(sizes + 1), full.astype(np.int32))
 
     return texts.withColumn(ids, encoded(F.col(text)))
 
@@ -256,7 +256,8 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids", text: str = "d
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(proto.value)
         for batch in batches:
-            sizes = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            yield pa.array(model.decode(batch.flatten().to_numpy(zero_copy_only=False), sizes), pa.string())
+            for part in row_slices(batch, SLICE_IDS):
+                sizes = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                yield pa.array(model.decode(part.flatten().to_numpy(zero_copy_only=False), sizes), pa.string())
 
     return encoded.withColumn(text, decoded(F.col(ids)))

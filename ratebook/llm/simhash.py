@@ -51,7 +51,8 @@ def add_fingerprint(texts: DataFrame, shingle: int, text: str = "text", fingerpr
 
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([simhash(t, shingle) for part in text_slices(batch) for t in part], pa.int64())
+            for part in text_slices(batch):
+                yield pa.array([simhash(t, shingle) for t in part], pa.int64())
 
     return texts.withColumn(fingerprint, F.arrow_udf(hashed, "long")(F.col(text)))
 

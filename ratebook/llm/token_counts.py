@@ -133,6 +133,7 @@ def count_tokens(texts: DataFrame, vocabulary_path: str, text: str = "text", n_t
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(vocabulary.value)
         for batch in batches:
-            yield pa.array([counter.count(t) for part in text_slices(batch) for t in part], pa.int64())
+            for part in text_slices(batch):
+                yield pa.array([counter.count(t) for t in part], pa.int64())
 
     return texts.withColumn(n_tokens, counted(F.col(text)))
