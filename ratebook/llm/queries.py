@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import benchmarks, chunks, licenses, neighbours, personal_data, pieces, simhash, token_counts, toxicity, urls
+from ratebook.llm import benchmarks, chunks, licenses, neighbours, personal_data, pieces, repeats, simhash, token_counts, toxicity, urls
 
 TOKEN_LIMIT = 512
 #: Documents that score so much or more are taken to be toxic.
@@ -46,6 +46,13 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that stand anywhere else too."""
+    left = repeats.remove_repeats(_documents(spark, tables_dir), length=200)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return left.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and which documents exceed the context limit."""
     counted = token_counts.count_tokens(_documents(spark, tables_dir), _vocabulary("byte_bpe_50k.json"))

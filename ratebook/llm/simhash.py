@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ratebook.llm.batches import text_slices
+from ratebook.llm.blocks import dealt, sampled
 from ratebook.llm.components import connected
 
 #: A-Z in lower case; all other bytes as they are.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Different fingerprints of one key that a task compares; keys with more are dealt out in pairs of blocks.
 BLOCK = 50_000
-#: One fingerprint in so many is counted to learn which keys need blocks.
-COUNTED = 64
 
 
 def simhash(text: str, shingle: int) -> int:
@@ -108,26 +107,8 @@ def link(prints: DataFrame, distance: int) -> DataFrame:
     keys = chain_keys(distance)
     masks = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for _, m in keys])
     keyed = prints.select("fingerprint", F.posexplode(masks).alias("key", "bits"))
-    some = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(COUNTED)) == 0)
-    crowded = (
-        some.select(F.posexplode(masks).alias("key", "bits"))
-        .groupBy("key", "bits")
-        .count()
-        .where(F.col("count") * COUNTED > BLOCK)
-        .select("key", "bits", F.ceil(F.col("count") * COUNTED / BLOCK).cast("int").alias("blocks"))
-    )
-    # A crowded key's rows go to every pair of blocks that holds their own, so each two of them meet once.
-    own = F.pmod(F.xxhash64("fingerprint", F.lit(1)), F.col("blocks")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other)
-    )
-    dealt = (
-        keyed.join(crowded, ["key", "bits"], "left")
-        .withColumn("pair", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(pairs)))
-        .select("key", "bits", "pair", "fingerprint")
-        .repartition("key", "bits", "pair")
-        .sortWithinPartitions("key", "bits", "pair")
-    )
+    some = prints.where(sampled(F.col("fingerprint"))).select(F.posexplode(masks).alias("key", "bits"))
+    spread = dealt(keyed, some, ["key", "bits"], F.col("fingerprint"), BLOCK).select("key", "bits", "pair", "fingerprint")
     budgets = [chain_budgets(distance, start) for start, _ in keys]
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +138,7 @@ def link(prints: DataFrame, distance: int) -> DataFrame:
             columns = [np.concatenate(x).view(np.int64) for x in (a, b)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b"])
 
-    return dealt.mapInArrow(links, "a long, b long").distinct()
+    return spread.mapInArrow(links, "a long, b long").distinct()
 
 
 def group_near_duplicates(
