@@ -79,8 +79,8 @@ class Items:
         found = []
         for item, places in starts.items():
             size = len(self.words[item])
-            best, done = (0.0, 0, 0), -1
-            for place in places:
+            best, done = (0.0, 0, 0), -size
+            for place in sorted(places):
                 if place <= done:
                     continue
                 # Seeds whose copies would begin close together belong to one alignment.

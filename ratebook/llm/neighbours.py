@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def with_next(rows: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
-    """Add the values that the next row, in falling order of the long ``key``, has in some columns.
+class Ordered(NamedTuple):
+    """Rows dealt out by ranges of a key, the window in which ``lead`` finds the next row, and which rows to keep."""
 
-    ``columns`` maps each new column to the one it is read from. After the last row comes the first. Rows of equal
-    keys follow each other in the order of the values read. Rows with a null key come last.
+    rows: DataFrame
+    window: WindowSpec
+    kept: Column
 
-    The keys are cut into ranges at some of their own values. The first row of each range is also given to the range
-    before, so every range finds its neighbours by itself.
+
+def in_falling_order(rows: DataFrame, key: str, tie: str) -> Ordered:
+    """Deal the rows out once so that each finds the next one in falling order of the long ``key``.
+
+    After the last row comes the first. Equal keys follow each other in the order of ``tie``; null keys come last.
+
+    The keys are cut into ranges at some of their own values. The first row of each range is also given, at its end,
+    to the range before, so every range finds its neighbours by itself. Those second copies are not among ``kept``.
     """
     order = F.coalesce(F.col(key).cast("long"), F.lit(np.iinfo(np.int64).min))
     n = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -29,12 +37,9 @@ def with_next(rows: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
         for batch in batches:
             yield pa.array(np.searchsorted(tops, batch.to_numpy(zero_copy_only=False)), pa.int32())
 
-    place = F.struct(F.col("_range").alias("at"), F.lit(False).alias("again"))
-    again = F.struct(((F.col("_range") + 1) % len(tops)).alias("at"), F.lit(True).alias("again"))
-    top = F.element_at(F.lit([int(t) for t in tops]), F.col("_range") + 1)
-    dealt = rows.withColumn("_order", order).withColumn("_range", F.arrow_udf(ranges, "int")(F.col("_order")))
-    dealt = dealt.withColumn("_place", F.explode(F.when(F.col("_order") == top, F.array(place, again)).otherwise(F.array(place))))
-    window = Window.partitionBy("_place.at").orderBy("_place.again", F.col("_order").desc(), *dict.fromkeys(columns.values()))
-    for new, old in columns.items():
-        dealt = dealt.withColumn(new, F.lead(old).over(window))
-    return dealt.where(~F.col("_place.again")).drop("_order", "_range", "_place")
+    dealt = rows.withColumn("order_key", order).withColumn("order_range", F.arrow_udf(ranges, "int")(F.col("order_key")))
+    is_top = F.col("order_key") == F.element_at(F.lit([int(t) for t in tops]), F.col("order_range") + 1)
+    dealt = dealt.withColumn("order_again", F.explode(F.when(is_top, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    dealt = dealt.withColumn("order_range", (F.col("order_range") + F.col("order_again")) % len(tops))
+    window = Window.partitionBy("order_range").orderBy("order_again", F.col("order_key").desc(), tie)
+    return Ordered(dealt, window, F.col("order_again") == 0)

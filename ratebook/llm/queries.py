@@ -69,17 +69,16 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document its fingerprint still shows after the second half is replaced by the next document."""
-    prints = _documents(spark, tables_dir).select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), chunks.fingerprint(F.col("text")).alias("fingerprint")
-    )
-    paired = neighbours.with_next(prints, "doc_id", {"next_text": "text", "next_fingerprint": "fingerprint"})
+    documents = _documents(spark, tables_dir).withColumn("text", F.coalesce("text", F.lit("")))
+    dealt, window, kept = neighbours.in_falling_order(documents, "doc_id", tie="text")
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    done = paired.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
-    done = done.withColumn("edited_fingerprint", chunks.fingerprint(F.col("edited")))
+    done = dealt.withColumn("next_text", F.lead("text").over(window)).withColumn("edited", edited)
+    prints = {"fingerprint": chunks.fingerprint(F.col("text")), "edited_fingerprint": chunks.fingerprint(F.col("edited"))}
+    done = done.withColumns(prints).withColumn("next_fingerprint", F.lead("fingerprint").over(window)).where(kept)
     return done.select(
         "doc_id",
-        "n_chars",
+        n.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint",
         "edited_fingerprint",
