@@ -47,7 +47,7 @@ def carry_forward(rates: DataFrame, days: DataFrame) -> DataFrame:
     """Every calendar day of each publisher's history with the whole latest bulletin on or before it."""
     quotes = rates.withColumnRenamed("date_valid", "date_exchange_rate")
     # The day-level spine is the small side: hash it per partition, never broadcast it.
-    filled = quotes.join(carried_days(days).hint("shuffle_hash"), ["source_id", "date_exchange_rate"])
+    filled = quotes.join(carried_days(days), ["source_id", "date_exchange_rate"])
     return filled.select(
         "source_id",
         "date_valid",
@@ -89,6 +89,6 @@ def weekly_mart_filled(rates: DataFrame, days: DataFrame) -> DataFrame:
     )
     kept = spine.join(anchor, "source_id").where(F.col("date_valid") >= F.col("first_monday"))
     quotes = rates.withColumnRenamed("date_valid", "date_exchange_rate")
-    kept = kept.select(*DAY_KEY, "date_exchange_rate").hint("shuffle_hash")
+    kept = kept.select(*DAY_KEY, "date_exchange_rate")
     pairs = with_day_facts(quotes.join(kept, ["source_id", "date_exchange_rate"]))
     return weekly.to_mart(weekly.aggregate_weeks(pairs, "calendar"))

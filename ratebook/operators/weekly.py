@@ -16,10 +16,8 @@ Two week keys are supported:
 Plan shape: the anchor is a per-publisher aggregate of the day table; it is
 joined to the day table (one row per publisher-day, so no publisher can skew
 it) and trims it *before* the large join with the rates. The day table grows
-with the number of publishers, so it is never broadcast: both sides are
-shuffled on ``(source_id, date_valid)`` and the day side, about a tenth of the
-rates, is hashed per partition (``shuffle_hash``), which avoids sorting the
-rates. The weekly aggregate does a map-side partial aggregation before its own
+with the number of publishers, so no broadcast of it is asked for: Spark's
+sizes decide, and a sort-merge join on ``(source_id, date_valid)`` can spill. The weekly aggregate does a map-side partial aggregation before its own
 shuffle, so a week group crosses the network once per map task.
 """
 
@@ -61,13 +59,8 @@ def trim_leading_week(rates: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def join_day_facts(rates: DataFrame, day_facts: DataFrame) -> DataFrame:
-    """Inner equi-join of rate rows to day rows on ``(source_id, date_valid)``, hashing the day side.
-
-    Used where an aggregation follows: the shuffle on the join key spreads the
-    join and the partial aggregation over all tasks. Plain detail joins leave
-    the strategy to Spark's size statistics instead.
-    """
-    return rates.join(day_facts.hint("shuffle_hash"), KEYS)
+    """Inner equi-join of rate rows to day rows on ``(source_id, date_valid)``."""
+    return rates.join(day_facts, KEYS)
 
 
 def rates_with_calendar(rates: DataFrame, days: DataFrame) -> DataFrame:

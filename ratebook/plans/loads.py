@@ -59,7 +59,7 @@ def load_days(
     spark = store.spark
     requested = requested_days(sources, dates)
     candidates = bulletins.join(requested, DAY_KEY, "left_semi")
-    parsed = B.parse_bulletins(candidates).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = B.parse_bulletins(candidates).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = None if replace else store.days()
         report = L.load_report(requested, L.day_outcomes(parsed), stored)
@@ -67,7 +67,7 @@ def load_days(
         report.write.parquet(report_path)
         report = spark.read.parquet(report_path)
         rates, days = L.loaded_rows(parsed, report)
-        store.append(rates, days, replace=replace)
+        store.append(rates, days, kind="replace" if replace else "append")
     finally:
         parsed.unpersist()
     return report.select(*REPORT_COLUMNS)
@@ -122,28 +122,32 @@ def landed_dates(bulletins: DataFrame) -> DataFrame:
     return bulletins.select("date_valid").where(F.col("date_valid").isNotNull()).distinct()
 
 
+def current_date(spark: SparkSession) -> DataFrame:
+    return spark.range(1).select(F.current_date().alias("date_valid"))
+
+
 def increment(spark: SparkSession, tables_dir: str, dates: DataFrame | None = None) -> DataFrame:
-    """Load requested dates into the stored tables (default: every date with a landed file)."""
+    """Load requested dates into the stored tables (default: the current date)."""
     bulletins = tables.bulletins(spark, tables_dir)
     store = Store.fresh(spark, "increment", base_dir=tables_dir)
-    return run_increment(store, tables.sources(spark, tables_dir), bulletins, dates or landed_dates(bulletins))
+    return run_increment(store, tables.sources(spark, tables_dir), bulletins, dates or current_date(spark))
 
 
 def gated_refresh(spark: SparkSession, tables_dir: str, dates: DataFrame | None = None) -> DataFrame:
+    """Load requested dates (default: the current date) and rebuild the models if a day loaded."""
     bulletins = tables.bulletins(spark, tables_dir)
     store = Store.fresh(spark, "refresh", base_dir=tables_dir)
-    return run_gated_refresh(store, tables.sources(spark, tables_dir), bulletins, dates or landed_dates(bulletins))
+    return run_gated_refresh(store, tables.sources(spark, tables_dir), bulletins, dates or current_date(spark))
 
 
 def reset_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace stored rates and days with empty tables; views over them are dropped. Returns the rates."""
     store = Store.fresh(spark, "reset", base_dir=tables_dir)
-    store.reset()
+    load_id = store.reset()
     models.drop_views(spark)
-    rates, days = store.rates(), store.days()
-    if rates.schema != schemas.RATES or days.schema != schemas.DAYS:
-        raise RuntimeError("stored tables do not have the declared schema after the reset")
-    return rates
+    for name, declared in (("rates", schemas.RATES), ("days", schemas.DAYS)):
+        tables.check_schema(spark.read.parquet(f"{store.root}/{name}/load={load_id}").schema, declared, name)
+    return store.rates()
 
 
 def enforce_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +159,7 @@ def enforce_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_append_days(store: Store, bulletins: DataFrame) -> DataFrame:
     """Append every accepted file's day (see ``load_verdicts``); returns the appended day rows."""
     spark = store.spark
-    parsed = B.parse_bulletins(bulletins).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = B.parse_bulletins(bulletins).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         verdicts = B.load_verdicts(parsed, store.days())
         accepted_path = store.scratch("accepted")
@@ -180,7 +184,7 @@ def append_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_from_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed day's first ``ok`` file into fresh tables and return their weekly mart."""
     store = Store.fresh(spark, "from-bulletins")
-    parsed = B.parse_bulletins(tables.bulletins(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = B.parse_bulletins(tables.bulletins(spark, tables_dir)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rates, days = L.first_ok_loads(parsed)
         store.append(rates, days)

@@ -60,7 +60,7 @@ def merge_new_days(store: Store, mart: DataFrame, bulletins: DataFrame) -> DataF
     """Load every landed day absent from the store (first ``ok`` file), then merge it into ``mart``."""
     spark = store.spark
     old_days = store.days()
-    parsed = B.parse_bulletins(bulletins).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = B.parse_bulletins(bulletins).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         requested = bulletins.where(F.col("date_valid").isNotNull()).select(*DAY_KEY).distinct()
         report_path = store.scratch("merge-report")

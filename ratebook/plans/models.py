@@ -19,9 +19,9 @@ MART_VIEWS = ("daily_detail", "weekly_mart")
 
 
 def publish_stage_views(store: Store) -> None:
-    """(Re)publish the stage views over the store as it is now."""
-    store.rates().createOrReplaceTempView("stage_rates")
-    store.days().createOrReplaceTempView("stage_days")
+    """Publish the stage views. They are SQL over the stored folders, so later loads show in them at once."""
+    for view, table in zip(STAGE_VIEWS, ("rates", "days"), strict=True):
+        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {store.table_sql(table)}")
 
 
 def write_core(store: Store) -> str:

@@ -5,49 +5,47 @@ marker written after its data:
 
     {root}/rates/load={id}/   rate rows of one load
     {root}/days/load={id}/    day rows of the same load
-    {root}/commits/load={id}/ one row (seq, kind): written last, it publishes the load
+    {root}/commits/load={id}/ one row, written last, which publishes the load
 
-``kind`` is ``append``, ``replace`` (reset, then this load) or ``reset``. Readers see the base tables (if any, and
-if no reset was committed) plus every append committed after the latest reset.
-A job that stops before its marker leaves files nobody reads, so a retry is
-safe and a reader never sees a day's rates without its day row or the
-reverse. Nothing is ever rewritten or deleted in place: a reset is itself a
-marker.
-
-The list of committed loads is read once when a reader is built, so a
-DataFrame over the store keeps returning the same rows while new loads are
-being written; build a new reader to see them.
+Every attempt to load writes new folders, so a job that stops before its
+marker leaves files nobody reads and can simply run again. Readers see the
+loads whose marker is there, from the latest ``replace`` marker on, and the
+base tables if nothing replaced them. Markers are ordered by the time they were
+written. Both tables are plain SQL over the folders (``table_sql``): a view with
+that text shows a new load at once, while a DataFrame keeps the files that it
+found, and the loads that were visible, when it was made.
 
 Model outputs (core copies, weekly table) are versioned the same way under
-``{root}/models/{version}/`` with markers in ``{root}/model_commits/``.
+``{root}/models/{version}/`` with markers in ``{root}/model_commits/`` that
+also name the latest load they include.
 
 One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratebook import schemas
 from ratebook.session import new_work_dir
 from ratebook.sources import tables
 
-COMMIT_SCHEMA = T.StructType(
-    [T.StructField("seq", T.StringType()), T.StructField("kind", T.StringType())]
-)
-# The marker folders are named ``load={id}``, which reads back as a partition column.
-COMMIT_LOG_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("load", T.StringType())])
+#: ``seq`` orders markers by time. ``kind`` is ``append`` or ``replace``, or ``note`` for a load without days. ``source``
+#: is the stream batch that was loaded or the last load a model includes; ``until`` the latest arrival in that batch.
+MARKER = "seq string, kind string, source string, until timestamp"
+BASE_TABLES = {"rates": "fx_rates", "days": "fx_days"}
+SCHEMAS = {"rates": schemas.RATES, "days": schemas.DAYS}
 
 
 def new_id() -> str:
     """Time-ordered unique id: nanoseconds since the epoch, then random hex."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    return f"t{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 class Store:
@@ -57,98 +55,117 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
+        self.ready = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, base_dir: str | None = None) -> "Store":
         """A new, empty store under the session's shared folder."""
         return cls(spark, new_work_dir(spark, purpose), base_dir)
 
-    # ----- commit log -------------------------------------------------
-    def _commits(self, name: str = "commits") -> list[tuple[str, str, str]]:
-        path = f"{self.root}/{name}"
+    # ----- markers ----------------------------------------------------
+    def _markers(self, name: str = "commits") -> DataFrame:
+        """One row for each committed load, with its id as ``load``."""
+        schema = f"{MARKER}, load string"
         try:
-            # The log holds one small row per load: metadata, not data.
-            rows = self.spark.read.schema(COMMIT_LOG_SCHEMA).parquet(path).collect()
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
         except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-                return []
-            raise
-        return sorted((r.seq, r.kind, r.load) for r in rows)
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
-    def _commit(self, load_id: str, kind: str, name: str = "commits") -> None:
-        marker = self.spark.createDataFrame([(load_id, kind)], COMMIT_SCHEMA)
+    def _commit(self, load_id: str, kind: str, name: str = "commits", source: str | None = None, until=None) -> None:
+        marker = self.spark.createDataFrame([(new_id(), kind, source, until)], MARKER)
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}/load={load_id}")
 
-    def visible_loads(self) -> tuple[bool, list[str]]:
-        """Whether the base tables are visible, and the committed appends after the latest reset."""
-        base_visible, loads = True, []
-        for _, kind, load in self._commits():
-            if kind == "reset":
-                base_visible, loads = False, []
-            elif kind == "replace":
-                base_visible, loads = False, [load]
-            else:
-                loads.append(load)
-        return base_visible and self.base_dir is not None, loads
+    def has_batch(self, source: str) -> bool:
+        """Whether a stream batch has been loaded."""
+        return not self._markers().where(F.col("source") == source).isEmpty()
+
+    def last_commit(self) -> str:
+        """The latest marker that changed the tables; empty if none did."""
+        changes = self._markers().where(F.col("kind").isin("append", "replace"))
+        return changes.agg(F.max("seq")).first()[0] or ""
+
+    def latest_arrival(self, query_name: str):
+        """The latest arrival time in the batches that a stream has loaded."""
+        return self._markers().where(F.startswith("source", F.lit(f"{query_name}-"))).agg(F.max("until")).first()[0]
 
     # ----- readers ----------------------------------------------------
-    def _read(self, table: str, schema: T.StructType, base_name: str) -> DataFrame:
-        base_visible, loads = self.visible_loads()
-        parts = []
-        if base_visible:
-            parts.append(tables.read_table(self.spark, self.base_dir, base_name))
-        if loads:
-            paths = [f"{self.root}/{table}/load={load}" for load in loads]
-            parts.append(self.spark.read.schema(schema).parquet(*paths))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select(*schema.fieldNames())
+    def _prepare(self) -> None:
+        """Make sure that both tables exist and that the base tables are as declared."""
+        if not self.ready:
+            if self.base_dir:
+                for name in BASE_TABLES.values():
+                    tables.read_table(self.spark, self.base_dir, name)
+            self.ready = True
+            if self._markers().isEmpty():
+                self.append(*(self.spark.createDataFrame([], s) for s in SCHEMAS.values()), kind="note")
+
+    def table_sql(self, table: str, until: str | None = None) -> str:
+        """A SELECT of the rows of ``rates`` or ``days`` that are visible when it runs, or were at marker ``until``."""
+        self._prepare()
+        columns = ", ".join(SCHEMAS[table].fieldNames())
+        commits = f"(SELECT * FROM parquet.`{self.root}/commits`" + (f" WHERE seq <= '{until}')" if until else ")")
+        text = f"""SELECT {columns} FROM parquet.`{self.root}/{table}` WHERE load IN (
+    SELECT load FROM {commits}
+    WHERE seq >= (SELECT coalesce(max(seq), '') FROM {commits} WHERE kind = 'replace'))"""
+        if self.base_dir:
+            base = tables.table_path(self.base_dir, BASE_TABLES[table])
+            text += f"""
+UNION ALL SELECT {columns} FROM parquet.`{base}`
+WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
+        return text
+
+    def _now(self, table: str) -> DataFrame:
+        # Spark takes two scans of one folder for the same, whatever files each has listed, and may reuse the older
+        # one's rows. The marker in the text keeps readers made before and after a load apart.
+        self._prepare()
+        return self.spark.sql(self.table_sql(table, self._markers().agg(F.max("seq")).first()[0]))
 
     def rates(self) -> DataFrame:
-        return self._read("rates", schemas.RATES, "fx_rates")
+        return self._now("rates")
 
     def days(self) -> DataFrame:
-        return self._read("days", schemas.DAYS, "fx_days")
+        return self._now("days")
 
     # ----- writers ----------------------------------------------------
-    def reset(self) -> None:
-        """Make both tables empty (old rows stay on disk but are no longer visible)."""
-        self._commit(new_id(), "reset")
-
-    def has_load(self, load_id: str) -> bool:
-        return any(load == load_id for _, _, load in self._commits())
+    def reset(self) -> str:
+        """Replace both tables with empty ones of the declared schema; returns the load id."""
+        return self.append(*(self.spark.createDataFrame([], s) for s in SCHEMAS.values()), kind="replace")
 
     def append(
         self,
         rates: DataFrame,
         days: DataFrame,
-        replace: bool = False,
-        load_id: str | None = None,
+        kind: str = "append",
+        source: str | None = None,
+        until=None,
         extras: dict[str, DataFrame] | None = None,
     ) -> str:
         """Append rate rows and day rows as one visible unit; returns the load id.
 
-        With ``replace``, the same single marker also hides everything stored
-        before, so a full reload is atomic too. Readers built before the call
-        (including the ones the two frames were computed from) are unaffected.
+        With ``kind="replace"`` the same single marker also hides everything
+        stored before, so a full reload is atomic too. DataFrames made before
+        the call (including the two given) are unaffected.
         """
-        load_id = load_id or new_id()
+        load_id = new_id()
         rates.select(*schemas.RATE_COLUMNS).write.parquet(f"{self.root}/rates/load={load_id}")
         days.select(*schemas.DAY_COLUMNS).write.parquet(f"{self.root}/days/load={load_id}")
         for name, df in (extras or {}).items():
             df.write.parquet(f"{self.root}/{name}/load={load_id}")
-        self._commit(load_id, "replace" if replace else "append")
+        self._commit(load_id, kind, source=source, until=until)
         return load_id
 
-    def extra(self, name: str, schema: T.StructType) -> DataFrame:
-        """Rows written with the committed loads under ``extras[name]`` (all loads, resets ignored)."""
-        loads = [load for _, kind, load in self._commits() if kind != "reset"]
-        if not loads:
+    def extra(self, name: str, schema: T.StructType, since: str = "") -> DataFrame:
+        """Rows written under ``extras[name]`` with loads committed after ``since``, replaced ones included."""
+        committed = self._markers().where((F.col("seq") > since) & F.col("source").isNotNull()).select("load")
+        try:
+            rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/load={load}" for load in loads])
+        return rows.join(committed, "load", "left_semi").select(*schema.fieldNames())
 
     def scratch(self, name: str) -> str:
         """A fresh folder inside the store for intermediate results of one job."""
@@ -157,22 +174,34 @@ class Store:
     # ----- model outputs ----------------------------------------------
     def write_models(self, outputs: dict[str, DataFrame]) -> str:
         """Write a new version of the model outputs and publish it with one marker."""
-        version = new_id()
+        version, included = new_id(), self.last_commit()
         for name, df in outputs.items():
             df.write.parquet(f"{self.root}/models/{version}/{name}")
-        self._commit(version, "models", name="model_commits")
+        self._commit(version, "models", name="model_commits", source=included)
         return version
 
+    def _latest_model(self):
+        return self._markers("model_commits").orderBy(F.col("seq").desc()).first()
+
     def model_version(self) -> str | None:
-        commits = self._commits("model_commits")
-        return commits[-1][2] if commits else None
+        latest = self._latest_model()
+        return latest.load if latest else None
+
+    def included_commit(self) -> str | None:
+        """The latest load that the current models include; None without models."""
+        latest = self._latest_model()
+        return latest.source if latest else None
+
+    def models_lag(self) -> bool:
+        """Whether the tables have changed since the models were built."""
+        return (self.included_commit() or "") < self.last_commit()
+
+    def loads_since(self, commit: str) -> DataFrame:
+        """Markers of the loads that changed the tables after ``commit``."""
+        return self._markers().where((F.col("seq") > commit) & F.col("kind").isin("append", "replace"))
 
     def model(self, name: str) -> DataFrame:
         version = self.model_version()
         if version is None:
             raise LookupError(f"no model outputs have been built in {self.root}")
         return self.spark.read.parquet(f"{self.root}/models/{version}/{name}")
-
-
-def local_name(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))

@@ -1,13 +1,15 @@
 """Scans of the stored tables with their declared schemas.
 
 A table named ``name`` lives at ``{tables_dir}/{name}.parquet``. The schema is
-always declared, never inferred; the file's own schema (read from the Parquet
+always declared, never inferred; the schema of every file (read from its
 footer only) must match it exactly, so that a missing column or a changed type
 fails the read instead of being coerced into NULLs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,8 +50,12 @@ def stream_glob(tables_dir: str, name: str) -> str:
 
 
 def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the files agree with it."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    """Read Parquet at ``path`` with ``schema`` after checking that each of its files agrees with it."""
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    check = lambda file: check_schema(spark.read.parquet(file).schema, schema, file)
+    # Only footers are read, several at a time.
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, files))
     return spark.read.schema(schema).parquet(path)
 
 

@@ -8,9 +8,13 @@ loaded with ``foreachBatch``:
   publisher-day (by ``landed_at``, then ``file_path``) is ``loaded`` unless the
   store already holds that day, every other ``ok`` file is ``duplicate``;
 * rates, days and the per-file report are appended to the store as one
-  committed load whose id is derived from the batch id, so a batch replayed
-  after a failure is recognised and not loaded twice;
-* after a batch that loaded a day, the model outputs are refreshed.
+  committed load whose marker names the batch, so a batch replayed after a
+  failure is recognised and not loaded twice;
+* whenever the tables are ahead of the model outputs, these are refreshed, also
+  for a load after which the query stopped.
+
+Batches must come in order of arrival, since the first file of a day wins: a
+batch with a file that landed before an earlier batch's latest one fails.
 
 There is no watermark: a late file for an old day is accepted like any other,
 and first write wins is checked against the store, not against time.
@@ -22,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,25 +84,33 @@ def file_statuses(parsed: DataFrame, stored_days: DataFrame) -> DataFrame:
     )
 
 
+class OutOfOrder(ValueError):
+    """A batch holds files that landed before files already loaded."""
+
+
 def load_batch(store: Store, batch: DataFrame, batch_id: int, query_name: str) -> str | None:
     """Load one micro-batch into ``store``; returns the load id if a day was loaded. Idempotent per batch id."""
-    load_id = f"{query_name}-{batch_id:012d}"
-    if store.has_load(load_id):
+    source = f"{query_name}-{batch_id:012d}"
+    if store.has_batch(source):
         return None
+    first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
+    before = store.latest_arrival(query_name)
+    if first and before and first < before:
+        raise OutOfOrder(f"batch {batch_id} has a file landed at {first}, but files up to {before} are already loaded")
     spark = store.spark
-    parsed = B.parse_bulletins(batch)
-    report_path = store.scratch(f"{query_name}-{batch_id}")
-    file_statuses(parsed, store.days()).write.parquet(report_path)
-    report = spark.read.schema(FILE_REPORT).parquet(report_path)
-    loaded_files = report.where(F.col("status") == "loaded").select("file_id")
-    picked = parsed.join(loaded_files, "file_id", "left_semi")
-    store.append(
-        B.rates_of(picked),
-        B.day_info_of(picked),
-        load_id=load_id,
-        extras={f"{query_name}_report": report},
-    )
-    return load_id if report.where(F.col("status") == "loaded").limit(1).count() > 0 else None
+    parsed = B.parse_bulletins(batch).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report_path = store.scratch(f"{query_name}-{batch_id}")
+        file_statuses(parsed, store.days()).write.parquet(report_path)
+        report = spark.read.schema(FILE_REPORT).parquet(report_path)
+        loaded_files = report.where(F.col("status") == "loaded").select("file_id")
+        picked = parsed.join(loaded_files, "file_id", "left_semi")
+        kind = "note" if loaded_files.isEmpty() else "append"
+        extras = {f"{query_name}_report": report}
+        load_id = store.append(B.rates_of(picked), B.day_info_of(picked), kind, source, last, extras)
+    finally:
+        parsed.unpersist()
+    return load_id if kind == "append" else None
 
 
 def run_ingest(
@@ -105,15 +118,15 @@ def run_ingest(
     stream: DataFrame,
     checkpoint: str,
     query_name: str = "ingest",
-    after_load: Callable[[Store, str], None] | None = None,
+    after_load: Callable[[Store], None] | None = None,
     trigger_once: bool = True,
 ) -> None:
     """Run the continuous load until the files present now are processed (or forever when not ``trigger_once``)."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        load_id = load_batch(store, batch, batch_id, query_name)
-        if load_id is not None and after_load is not None:
-            after_load(store, load_id)
+        load_batch(store, batch, batch_id, query_name)
+        if after_load is not None and store.models_lag():
+            after_load(store)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).queryName(
         f"{query_name}_{abs(hash(checkpoint)) % 10**8}"
@@ -122,6 +135,9 @@ def run_ingest(
     query = writer.start()
     if trigger_once:
         query.awaitTermination()
+        # A query that stopped after its last load has no batch left that would bring the models up to date.
+        if after_load is not None and store.models_lag():
+            after_load(store)
 
 
 def ingest_report(store: Store, query_name: str = "ingest") -> DataFrame:

@@ -12,7 +12,7 @@ from ratebook.sources import tables
 from ratebook.streaming import ingest
 
 
-def refresh_models(store: Store, load_id: str) -> None:
+def refresh_models(store: Store) -> None:
     models.rebuild(store)
 
 
@@ -29,12 +29,17 @@ def stream_rejects_into(spark: SparkSession, landing_path: str, out_dir: str, ma
     return spark.read.schema(ingest.REJECTS).parquet(f"{out_dir}/quarantine")
 
 
-def refresh_mart(store: Store, load_id: str | None) -> None:
-    """Merge the days of load ``load_id`` into the live weekly mart (full build when there is none yet)."""
-    if store.model_version() is None:
+def refresh_mart(store: Store) -> None:
+    """Merge the days loaded since the last refresh into the live weekly mart.
+
+    The mart is built in full when there is none yet, or when something other than this stream has changed the tables.
+    """
+    included = store.included_commit()
+    others = store.loads_since(included or "").where(~F.coalesce(F.startswith("source", F.lit("mart-")), F.lit(False)))
+    if included is None or not others.isEmpty():
         store.write_models({"weekly_mart": weekly.weekly_mart(store.rates(), store.days())})
         return
-    added = store.spark.read.schema(ingest.FILE_REPORT).parquet(f"{store.root}/mart_report/load={load_id}")
+    added = store.extra("mart_report", ingest.FILE_REPORT, since=included)
     added_days = added.where(F.col("status") == "loaded").select("source_id", "date_valid")
     days_now = store.days()
     # Loaded days were not stored before (first write wins), so removing them gives the previous days.
@@ -49,7 +54,7 @@ def stream_weekly_mart_into(store: Store, landing_path: str, max_files_per_trigg
     stream = ingest.landing_stream(store.spark, landing_path, max_files_per_trigger)
     ingest.run_ingest(store, stream, f"{store.root}/checkpoints/mart", query_name="mart", after_load=refresh_mart)
     if store.model_version() is None:
-        refresh_mart(store, None)
+        refresh_mart(store)
     return store.model("weekly_mart")
 
 

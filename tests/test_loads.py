@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,10 +18,18 @@ from ratebook.sources import tables
 from tests.conftest import spark_rows
 from tests.helpers import assert_matches_sql
 
+def increment(spark, tables_dir):
+    return loads.increment(spark, tables_dir, loads.landed_dates(tables.bulletins(spark, tables_dir)))
+
+
+def gated_refresh(spark, tables_dir):
+    return loads.gated_refresh(spark, tables_dir, loads.landed_dates(tables.bulletins(spark, tables_dir)))
+
+
 CASES = [
     (loads.backfill, loads.BACKFILL_SQL),
-    (loads.increment, loads.INCREMENT_SQL),
-    (loads.gated_refresh, loads.GATED_REFRESH_SQL),
+    (increment, loads.INCREMENT_SQL),
+    (gated_refresh, loads.GATED_REFRESH_SQL),
     (loads.weekly_from_bulletins, loads.WEEKLY_FROM_BULLETINS_SQL),
     (loads.resolve_load_requests, loads.RESOLVE_LOAD_REQUESTS_SQL),
     (loads.enforce_schema, loads.ENFORCE_SCHEMA_SQL),
@@ -190,3 +199,52 @@ MODEL_CASES = [
 @pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
 def test_models_match_sql(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), sql, small_dir)
+
+
+def day(spark, source, date, serial=1):
+    """One stored rate and its day, made up."""
+    when = dt.date.fromisoformat(date)
+    rates = spark.createDataFrame([(source, when, "Land", "crown", 1, "AAA", Decimal("1.500"))], schemas.RATES)
+    return rates, spark.createDataFrame([(source, when, when, serial, when.weekday(), True, False)], schemas.DAYS)
+
+
+def stored_days(store):
+    return sorted((r.source_id, str(r.date_valid)) for r in store.days().collect())
+
+
+def test_a_load_shows_in_the_stage_views_at_once(spark):
+    store = Store.fresh(spark, "test-live")
+    models.publish_stage_views(store)
+    assert spark.table("stage_days").count() == 0
+    before = store.days()
+    store.append(*day(spark, 1, "2024-01-02"))
+    assert [r.source_id for r in spark.table("stage_days").collect()] == [1]
+    assert [str(r.date_valid) for r in spark.table("stage_rates").collect()] == ["2024-01-02"]
+    assert before.count() == 0 and before.join(store.days(), "source_id", "full").count() == 1
+
+
+def test_a_replacement_hides_everything_before_it(spark, small_dir):
+    store = Store.fresh(spark, "test-replace", base_dir=small_dir)
+    store.append(*day(spark, 1, "2024-01-02"), source="ingest-000000000001")
+    store.append(*day(spark, 2, "2024-01-03"), kind="replace")
+    store.append(*day(spark, 3, "2024-01-04"))
+    assert stored_days(store) == [(2, "2024-01-03"), (3, "2024-01-04")]
+    store.reset()
+    assert stored_days(store) == [] and store.rates().count() == 0
+    assert Store(spark, store.root, small_dir).days().count() == 0
+
+
+def test_every_file_of_a_table_is_checked(spark, tmp_path):
+    rates, _ = day(spark, 1, "2024-01-02")
+    path = f"{tmp_path}/fx_rates.parquet"
+    rates.coalesce(1).write.parquet(path)
+    assert tables.rates(spark, str(tmp_path)).count() == 1
+    rates.drop("exchange_rate_amount").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(tables.SchemaMismatch, match="missing column exchange_rate_amount"):
+        tables.rates(spark, str(tmp_path))
+
+
+def test_increment_loads_the_current_date_by_default(spark, small_dir):
+    report = loads.increment(spark, small_dir).collect()
+    assert len(report) == tables.sources(spark, small_dir).count()
+    assert {r.date_valid for r in report} == {spark.sql("SELECT current_date()").first()[0]}

@@ -127,3 +127,9 @@ def test_week_split_and_merge_by_mode(spark):
 
 def test_no_monday_gives_no_rows(spark):
     assert _weekly_case(spark, _span("2024-01-02", ["1"] * 6), "calendar") == []
+
+
+def test_weekly_averages_come_in_reporting_order(spark, small_dir):
+    rows = marts.weekly_ordered(spark, small_dir).collect()
+    keys = [(r.start_date, r.country_name.encode(), r.currency_code is not None, r.currency_code or "") for r in rows]
+    assert len(keys) > 100 and keys == sorted(keys)

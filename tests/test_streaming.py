@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from ratebook import schemas
 from ratebook.compare import diff
 from ratebook.operators import bulletins as B
 from ratebook.operators import weekly
@@ -98,3 +101,42 @@ def test_registered_merge_matches_sql(spark, odd_dir):
     from tests.helpers import assert_matches_sql
 
     assert_matches_sql(merge.weekly_mart_merge(spark, odd_dir), merge.WEEKLY_MART_MERGE_SQL, odd_dir)
+
+
+def landed(spark, file_id, date, minute):
+    """One landed bulletin of an invented publisher."""
+    when = dt.date.fromisoformat(date)
+    body = f"{when:%d.%m.%Y} #7\ncaption\nLand|crown|1|AAA|{file_id},500"
+    return spark.createDataFrame([(file_id, 1, when, f"/in/{file_id}", dt.datetime(2024, 1, 9, 8, minute), 200, body)], schemas.BULLETINS)
+
+
+def test_a_stream_stopped_before_its_marker_or_its_refresh_catches_up(spark, monkeypatch):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    store = Store.fresh(spark, "test-stops")
+    landed(spark, 1, "2024-01-08", 1).coalesce(1).write.mode("append").parquet(landing)
+    commit = store._commit
+
+    def stop(load_id, kind, *args, **more):
+        if kind == "append":
+            raise RuntimeError("stopped before the marker")
+        commit(load_id, kind, *args, **more)
+
+    monkeypatch.setattr(store, "_commit", stop)
+    with pytest.raises(Exception, match="stopped before the marker"):
+        jobs.stream_weekly_mart_into(store, landing)
+    monkeypatch.undo()
+    monkeypatch.setattr(jobs, "refresh_mart", lambda store: 1 / 0)
+    with pytest.raises(Exception, match="division by zero"):
+        jobs.stream_weekly_mart_into(store, landing)
+    assert store.days().count() == 1 and store.model_version() is None
+    monkeypatch.undo()
+    mart = jobs.stream_weekly_mart_into(store, landing)
+    assert [(str(r.start_date), str(r.exchange_rate_average_all_days)) for r in mart.collect()] == [("2024-01-08", "1.500")]
+    assert store.days().count() == 1
+
+
+def test_a_batch_that_landed_before_earlier_ones_fails(spark):
+    store = Store.fresh(spark, "test-order")
+    assert ingest.load_batch(store, landed(spark, 2, "2024-01-08", 5), 0, "ingest")
+    with pytest.raises(ingest.OutOfOrder):
+        ingest.load_batch(store, landed(spark, 1, "2024-01-08", 1), 1, "ingest")
