@@ -74,8 +74,9 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
     done = dealt.withColumn("next_text", F.lead("text").over(window)).withColumn("edited", edited)
-    prints = {"fingerprint": chunks.fingerprint(F.col("text")), "edited_fingerprint": chunks.fingerprint(F.col("edited"))}
-    done = done.withColumns(prints).withColumn("next_fingerprint", F.lead("fingerprint").over(window)).where(kept)
+    # The next document's fingerprint is worked out again: fetching it would deal all texts out a second time.
+    prints = {"fingerprint": "text", "edited_fingerprint": "edited", "next_fingerprint": "next_text"}
+    done = done.where(kept).withColumns({name: chunks.fingerprint(F.col(text)) for name, text in prints.items()})
     return done.select(
         "doc_id",
         n.cast("long").alias("n_chars"),
