@@ -10,7 +10,6 @@ into shards, and a suffix array of each shard brings equal strings together.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
