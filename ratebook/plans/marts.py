@@ -8,7 +8,6 @@ over views named like the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.operators import weekly
