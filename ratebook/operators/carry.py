@@ -43,37 +43,41 @@ def carried_days(days: DataFrame) -> DataFrame:
     return carried.where(F.col("date_exchange_rate").isNotNull()).select(*DAY_KEY, "date_exchange_rate")
 
 
+FILLED_COLUMNS = [
+    "source_id",
+    "date_valid",
+    "date_exchange_rate",
+    "country_name",
+    "currency_name",
+    "currency_ammount",
+    "currency_code",
+    "exchange_rate_amount",
+]
+DAY_FACTS = ["week_day", "working_day", "correction_needed"]
+
+
+def quotes_on(rates: DataFrame, carried: DataFrame) -> DataFrame:
+    """The rates of the bulletin that each day of ``carried`` shows, with all columns of both."""
+    quotes = rates.withColumnRenamed("date_valid", "date_exchange_rate")
+    return quotes.join(carried, ["source_id", "date_exchange_rate"])
+
+
 def carry_forward(rates: DataFrame, days: DataFrame) -> DataFrame:
     """Every calendar day of each publisher's history with the whole latest bulletin on or before it."""
-    quotes = rates.withColumnRenamed("date_valid", "date_exchange_rate")
-    # The day-level spine is the small side: hash it per partition, never broadcast it.
-    filled = quotes.join(carried_days(days), ["source_id", "date_exchange_rate"])
-    return filled.select(
-        "source_id",
-        "date_valid",
-        "date_exchange_rate",
-        "country_name",
-        "currency_name",
-        "currency_ammount",
-        "currency_code",
-        "exchange_rate_amount",
-    )
+    return quotes_on(rates, carried_days(days)).select(*FILLED_COLUMNS)
 
 
-def with_day_facts(df: DataFrame) -> DataFrame:
+def with_day_facts(days: DataFrame) -> DataFrame:
     """Add weekday, working-day flag and stale flag computed from the dates."""
     d = F.col("date_valid")
     working = is_working_day(d)
-    return df.select(
-        "*",
-        week_day(d).alias("week_day"),
-        working.alias("working_day"),
-        (working & (F.col("date_exchange_rate") != d)).alias("correction_needed"),
-    )
+    stale = working & (F.col("date_exchange_rate") != d)
+    return days.select("*", *[c.alias(n) for c, n in zip((week_day(d), working, stale), DAY_FACTS, strict=True)])
 
 
 def filled_daily_detail(rates: DataFrame, days: DataFrame) -> DataFrame:
-    return with_day_facts(carry_forward(rates, days))
+    """The carried rates with recomputed day facts, which are worked out once a day, not for each rate."""
+    return quotes_on(rates, with_day_facts(carried_days(days))).select(*FILLED_COLUMNS, *DAY_FACTS)
 
 
 def weekly_mart_filled(rates: DataFrame, days: DataFrame) -> DataFrame:
@@ -84,11 +88,7 @@ def weekly_mart_filled(rates: DataFrame, days: DataFrame) -> DataFrame:
     """
     quote_days = rates.select(F.col("source_id"), F.col("date_valid").alias("date_exchange_rate")).distinct()
     spine = carried_days(days).join(quote_days, ["source_id", "date_exchange_rate"], "left_semi")
-    anchor = spine.where(F.weekday("date_valid") == 0).groupBy("source_id").agg(
-        F.min("date_valid").alias("first_monday")
-    )
-    kept = spine.join(anchor, "source_id").where(F.col("date_valid") >= F.col("first_monday"))
-    quotes = rates.withColumnRenamed("date_valid", "date_exchange_rate")
-    kept = kept.select(*DAY_KEY, "date_exchange_rate")
-    pairs = with_day_facts(quotes.join(kept, ["source_id", "date_exchange_rate"]))
-    return weekly.to_mart(weekly.aggregate_weeks(pairs, "calendar"))
+    monday = F.when(F.weekday("date_valid") == 0, F.col("date_valid"))
+    anchored = spine.withColumn("first_monday", F.min(monday).over(Window.partitionBy("source_id")))
+    kept = anchored.where(F.col("date_valid") >= F.col("first_monday")).drop("first_monday")
+    return weekly.to_mart(weekly.aggregate_weeks(quotes_on(rates, with_day_facts(kept)), "calendar"))

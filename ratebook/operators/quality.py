@@ -53,21 +53,22 @@ def _flag_text(c: str) -> F.Column:
 def check_days_calendar(days: DataFrame) -> DataFrame:
     """Stored day flags that disagree with the calendar or with each other, one row per issue."""
     d = F.col("date_valid")
+    dated = days.where(d.isNotNull())
+    # The calendar is worked out once for each date. There are at most as many rows as calendar days.
+    calendar = dated.select(d).distinct().select(d, week_day(d).alias("real_week_day"), is_working_day(d).alias("real_working_day"))
     stale = F.col("working_day") & (F.col("date_exchange_rate") != d)
     checks = [
-        ("week_day", F.col("week_day").eqNullSafe(week_day(d)), F.col("week_day").cast("string")),
-        ("working_day", F.col("working_day").eqNullSafe(is_working_day(d)), _flag_text("working_day")),
+        ("week_day", F.col("week_day").eqNullSafe(F.col("real_week_day")), F.col("week_day").cast("string")),
+        ("working_day", F.col("working_day").eqNullSafe(F.col("real_working_day")), _flag_text("working_day")),
         ("correction", F.col("correction_needed").eqNullSafe(stale), _flag_text("correction_needed")),
     ]
-    # Plain structs with a flag, filtered after the explode: a CASE WHEN around the
-    # calendar test would make the generated code too large to compile.
     issues = F.array(
         *[
             F.struct(F.lit(name).alias("issue"), (~agrees).alias("bad"), value.alias("stored_value"))
             for name, agrees, value in checks
         ]
     )
-    flagged = days.where(d.isNotNull()).select("source_id", "date_valid", F.explode(issues).alias("i"))
+    flagged = dated.join(F.broadcast(calendar), "date_valid").select("source_id", "date_valid", F.explode(issues).alias("i"))
     return flagged.where(F.col("i.bad")).select(
         "source_id", "date_valid", F.col("i.issue").alias("issue"), F.col("i.stored_value").alias("stored_value")
     )

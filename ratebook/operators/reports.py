@@ -9,7 +9,7 @@ so a publisher holding a large share of all rows does not make one task large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.dates import month_start
@@ -95,43 +95,38 @@ def unit_changes(rates: DataFrame) -> DataFrame:
 
 def name_changes(rates: DataFrame) -> DataFrame:
     """Dates where the (least) country and currency names behind a code differ from the previous date's."""
-    daily = _series_days(rates, names=F.min(F.struct("country_name", "currency_name")))
-    with_prev = daily.withColumn("old", F.lag("names").over(series_order()))
-    changed = with_prev.where(F.col("old").isNotNull() & (F.col("old") != F.col("names")))
+    keyed = rates.where(F.col("date_valid").isNotNull() & F.col("currency_code").isNotNull())
+    # Both steps share one shuffle and one sort: the first row of each date has its least names.
+    series = Window.partitionBy("source_id", "currency_code").orderBy("date_valid", "country_name", "currency_name")
+    ordered = keyed.select("source_id", "currency_code", "date_valid", "country_name", "currency_name")
+    daily = ordered.withColumn("before", F.lag("date_valid").over(series)).where("before is null or before < date_valid")
+    names = F.struct("country_name", "currency_name")
+    changed = daily.withColumn("old", F.lag(names).over(series)).where(F.col("old").isNotNull() & (F.col("old") != names))
     return changed.select(
         "source_id",
         "currency_code",
         "date_valid",
         F.col("old.country_name").alias("old_country_name"),
-        F.col("names.country_name").alias("new_country_name"),
+        F.col("country_name").alias("new_country_name"),
         F.col("old.currency_name").alias("old_currency_name"),
-        F.col("names.currency_name").alias("new_currency_name"),
+        F.col("currency_name").alias("new_currency_name"),
     )
 
 
 def currency_catalog(rates: DataFrame) -> DataFrame:
     """One row per publisher and code: span, days quoted, and latest names and unit."""
-    daily = _series_days(
-        rates,
-        names=F.min(F.struct("country_name", "currency_name")),
-        amount=F.max("currency_ammount"),
-    )
-    latest = F.max_by(F.struct("names", "amount"), "date_valid")
-    catalog = daily.groupBy("source_id", "currency_code").agg(
-        F.min("date_valid").alias("first_date"),
-        F.max("date_valid").alias("last_date"),
-        F.count(F.lit(1)).alias("n_days"),
-        latest.alias("latest"),
-    )
-    return catalog.select(
-        "source_id",
-        "currency_code",
-        "first_date",
-        "last_date",
-        "n_days",
-        F.col("latest.names.country_name").alias("country_name"),
-        F.col("latest.names.currency_name").alias("currency_name"),
-        F.col("latest.amount").alias("currency_ammount"),
+    keyed = rates.where(F.col("date_valid").isNotNull() & F.col("currency_code").isNotNull())
+    series = ["source_id", "currency_code"]
+    spans = keyed.select(*series, "date_valid").distinct().groupBy(*series).agg(
+        F.min("date_valid").alias("first_date"), F.max("date_valid").alias("last_date"), F.count(F.lit(1)).alias("n_days")
+    )
+    # A code has few names and units, so almost all rows fold into one before they are shuffled.
+    uses = keyed.groupBy(*series, "country_name", "currency_name", "currency_ammount").agg(F.max("date_valid").alias("last_date"))
+    latest = uses.groupBy(*series, "last_date").agg(
+        F.min(F.struct("country_name", "currency_name")).alias("names"), F.max("currency_ammount").alias("currency_ammount")
+    )
+    return spans.join(latest, [*series, "last_date"]).select(
+        *series, "first_date", "last_date", "n_days", "names.country_name", "names.currency_name", "currency_ammount"
     )
 
 
@@ -174,14 +169,16 @@ def source_coverage(sources: DataFrame, days: DataFrame, rates: DataFrame, bulle
     )
 
 
-def latest_rates(rates: DataFrame, days: DataFrame, as_of) -> DataFrame:
+def latest_rates(rates: DataFrame, days: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Each publisher's stored rates of its latest day on or before ``as_of`` having both a day row and rates.
 
-    ``as_of`` is a date Column (a literal or a scalar expression). Rates are
-    taken per bulletin: currencies missing on that day are absent.
+    Without ``as_of`` every stored day counts. Rates are taken per bulletin: currencies missing on that day are absent.
     """
-    rate_days = rates.where(F.col("date_valid") <= as_of).select(*DAY_KEY).distinct()
-    day_days = days.where(F.col("date_valid") <= as_of).select(*DAY_KEY).distinct()
-    complete = rate_days.join(day_days, DAY_KEY, "left_semi")
-    latest = complete.groupBy("source_id").agg(F.max("date_valid").alias("date_valid"))
+    stored = days if as_of is None else days.where(F.col("date_valid") <= as_of)
+    latest = complete_days(rates, stored).groupBy("source_id").agg(F.max("date_valid").alias("date_valid"))
     return rates.join(latest, DAY_KEY, "left_semi")
+
+
+def complete_days(rates: DataFrame, days: DataFrame) -> DataFrame:
+    """Publisher days that have both a day row and rates."""
+    return days.select(*DAY_KEY).distinct().join(rates.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")

@@ -17,8 +17,8 @@ Plan shape: the anchor is a per-publisher aggregate of the day table; it is
 joined to the day table (one row per publisher-day, so no publisher can skew
 it) and trims it *before* the large join with the rates. The day table grows
 with the number of publishers, so no broadcast of it is asked for: Spark's
-sizes decide, and a sort-merge join on ``(source_id, date_valid)`` can spill. The weekly aggregate does a map-side partial aggregation before its own
-shuffle, so a week group crosses the network once per map task.
+sizes decide, and a sort-merge join on ``(source_id, date_valid)`` can spill. The
+weekly aggregate does a map-side partial aggregation before its own shuffle, so a week group crosses the network once per map task.
 """
 
 from __future__ import annotations
@@ -77,15 +77,19 @@ def daily_detail(rates: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def anchored_pairs(rates: DataFrame, days: DataFrame) -> DataFrame:
-    """Pairs dated on or after their publisher's first Monday, with all day facts."""
+def anchored_days(days: DataFrame) -> DataFrame:
+    """Day rows dated on or after their publisher's first Monday."""
     anchor = first_mondays(days).where(F.col("first_monday").isNotNull())
-    kept_days = (
+    return (
         days.join(anchor, "source_id")
         .where(F.col("date_valid") >= F.col("first_monday"))
         .select(*KEYS, "week_day", "working_day", "correction_needed")
     )
-    return join_day_facts(rates, kept_days)
+
+
+def anchored_pairs(rates: DataFrame, days: DataFrame) -> DataFrame:
+    """Pairs dated on or after their publisher's first Monday, with all day facts."""
+    return join_day_facts(rates, anchored_days(days))
 
 
 def week_key(mode: str) -> Column:

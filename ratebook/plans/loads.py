@@ -26,9 +26,9 @@ from ratebook.operators import bulletins as B
 from ratebook.operators import loads as L
 from ratebook.operators import requests as R
 from ratebook.operators import weekly
-from ratebook.plans import models
+from ratebook.plans import calendar_jobs, models
 from ratebook.plans.store import Store
-from ratebook.sources import tables
+from ratebook.sources import fetch, tables
 
 DAY_KEY = ["source_id", "date_valid"]
 REPORT_COLUMNS = ["source_id", "date_valid", "status", "n_rates"]
@@ -56,8 +56,12 @@ def load_days(
     With ``replace`` the stored tables are replaced by the loaded days (a
     backfill); otherwise days already stored are ``duplicate`` (an increment).
     """
+    return load_requested(store, requested_days(sources, dates), bulletins, replace=replace)
+
+
+def load_requested(store: Store, requested: DataFrame, bulletins: DataFrame, *, replace: bool = False) -> DataFrame:
+    """``load_days`` for the publishers and dates in ``requested``."""
     spark = store.spark
-    requested = requested_days(sources, dates)
     candidates = bulletins.join(requested, DAY_KEY, "left_semi")
     parsed = B.parse_bulletins(candidates).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -101,6 +105,34 @@ def run_gated_refresh(store: Store, sources: DataFrame, bulletins: DataFrame, da
     return report
 
 
+def run_fetch_and_load(store: Store, urls: DataFrame) -> DataFrame:
+    """Fetch every ``(source_id, date_valid, url)``, load what came back, and refresh the models if a day loaded.
+
+    Answers are landed in the store's folder with status and arrival time, and only these are loaded. A request that
+    fails is reported as ``fetch_failed`` and stops no other.
+    """
+    landed = fetch.fetch_bulletins(urls, store.scratch("landed"))
+    report = load_requested(store, urls.select(*DAY_KEY), landed)
+    if not report.where(F.col("status") == "loaded").isEmpty():
+        models.rebuild(store)
+    return report
+
+
+def fetch_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run: today's bulletin of every publisher is fetched, landed, loaded and reported."""
+    today = dt.datetime.now(dt.timezone.utc).date()
+    urls = calendar_jobs.bulletin_urls(spark, tables_dir, today, today)
+    return run_fetch_and_load(Store.fresh(spark, "daily", base_dir=tables_dir), urls)
+
+
+def compact(store: Store) -> None:
+    """Write the rows of both stored tables into few large files, which one marker puts in place of all loads so far.
+
+    Readers see the same rows before and after. A stop part-way leaves the old files in use. They stay on disk.
+    """
+    store.append(store.rates().hint("rebalance"), store.days().hint("rebalance"), kind="replace")
+
+
 def _today_after_landings(bulletins: DataFrame) -> dt.date:
     latest = bulletins.agg(F.max("date_valid")).first()[0]
     return (latest or dt.date.today()) + dt.timedelta(days=1)

@@ -10,15 +10,13 @@ the previous one is left as it was.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.functions.dates import week_start
-from ratebook.operators import bulletins as B
-from ratebook.operators import loads as L
 from ratebook.operators import weekly
+from ratebook.plans import loads
 from ratebook.plans.store import Store
 from ratebook.sources import tables
 
@@ -33,48 +31,49 @@ def moved_anchors(old_days: DataFrame, new_days: DataFrame) -> DataFrame:
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("source_id")
 
 
+def touched_weeks(days: DataFrame) -> DataFrame:
+    """Publisher and Monday of the calendar weeks that the dates in ``days`` belong to."""
+    return days.select("source_id", week_start(F.col("date_valid")).alias("week")).distinct()
+
+
+def mart_of_weeks(rates: DataFrame, days: DataFrame, weeks: DataFrame, moved: DataFrame) -> DataFrame:
+    """The mart's rows of the given weeks and of all weeks of the ``moved`` publishers.
+
+    The day table is cut down first, so that only rates of these weeks are aggregated.
+    """
+    dated = weekly.anchored_days(days).withColumn("week", week_start(F.col("date_valid")))
+    dated = dated.join(weeks.withColumn("_due", F.lit(True)), ["source_id", "week"], "left")
+    dated = dated.join(moved.withColumn("_moved", F.lit(True)), "source_id", "left")
+    due = dated.where(F.col("_due") | F.col("_moved")).drop("week", "_due", "_moved")
+    return weekly.to_mart(weekly.aggregate_weeks(weekly.join_day_facts(rates, due)))
+
+
 def merge_weeks(old_mart: DataFrame, rates: DataFrame, days: DataFrame, added_days: DataFrame, moved: DataFrame) -> DataFrame:
     """The mart after adding ``added_days``: untouched rows kept, touched groups recomputed.
 
     ``rates`` and ``days`` are the stored tables after the addition.
     """
-    touched = (
-        added_days.select("source_id", week_start(F.col("date_valid")).alias("week"))
-        .distinct()
-        .withColumn("_touched", F.lit(True))
-    )
-    moved = moved.withColumn("_moved", F.lit(True))
-    pairs = weekly.anchored_pairs(rates, days).withColumn("week", week_start(F.col("date_valid")))
-    pairs = pairs.join(touched, ["source_id", "week"], "left").join(moved, "source_id", "left")
-    recomputed = weekly.to_mart(
-        weekly.aggregate_weeks(pairs.where(F.col("_touched") | F.col("_moved")).drop("week", "_touched", "_moved"))
-    )
+    weeks = touched_weeks(added_days)
+    recomputed = mart_of_weeks(rates, days, weeks, moved)
     old = old_mart.withColumn("week", week_start(F.col("start_date")))
-    kept = old.join(touched.select("source_id", "week"), ["source_id", "week"], "left_anti").join(
-        moved.select("source_id"), "source_id", "left_anti"
-    )
+    kept = old.join(weeks, ["source_id", "week"], "left_anti").join(moved, "source_id", "left_anti")
     return kept.select(*schemas.WEEKLY_MART_COLUMNS).unionByName(recomputed.select(*schemas.WEEKLY_MART_COLUMNS))
 
 
+def load_missing_days(store: Store, bulletins: DataFrame) -> DataFrame:
+    """Load every landed day absent from the store from its first ``ok`` file; returns the report of all landed days."""
+    requested = bulletins.where(F.col("date_valid").isNotNull()).select(*DAY_KEY).distinct()
+    return loads.load_requested(store, requested, bulletins)
+
+
 def merge_new_days(store: Store, mart: DataFrame, bulletins: DataFrame) -> DataFrame:
-    """Load every landed day absent from the store (first ``ok`` file), then merge it into ``mart``."""
-    spark = store.spark
+    """Load every landed day absent from the store, then merge it into ``mart``."""
     old_days = store.days()
-    parsed = B.parse_bulletins(bulletins).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        requested = bulletins.where(F.col("date_valid").isNotNull()).select(*DAY_KEY).distinct()
-        report_path = store.scratch("merge-report")
-        L.load_report(requested, L.day_outcomes(parsed), old_days).write.parquet(report_path)
-        report = spark.read.parquet(report_path)
-        new_rates, new_days = L.loaded_rows(parsed, report)
-        store.append(new_rates, new_days)
-    finally:
-        parsed.unpersist()
-    added = report.where(F.col("status") == "loaded").select(*DAY_KEY)
+    added = load_missing_days(store, bulletins).where(F.col("status") == "loaded").select(*DAY_KEY)
     rates, days = store.rates(), store.days()
     merged = merge_weeks(mart, rates, days, added, moved_anchors(old_days, days))
     version = store.write_models({"weekly_mart": merged})
-    return spark.read.parquet(f"{store.root}/models/{version}/weekly_mart")
+    return store.spark.read.parquet(f"{store.root}/models/{version}/weekly_mart")
 
 
 def weekly_mart_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +83,6 @@ def weekly_mart_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_new_days(store, store.model("weekly_mart"), tables.bulletins(spark, tables_dir))
 
 
-
 def _sql() -> str:
     """Mart over the stored tables plus every landed day they lack, loaded from its first ok file."""
     from ratebook.plans import sqlparts as q

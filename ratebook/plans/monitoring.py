@@ -69,15 +69,8 @@ def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_rates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Current rates as of ``as_of`` (a date); by default as of the latest stored day."""
-    rates, days = tables.rates(spark, tables_dir), tables.days(spark, tables_dir)
-    if as_of is not None:
-        return reports.latest_rates(rates, days, F.lit(as_of).cast("date"))
-    # One-row bound, attached by a broadcast of that single row.
-    bound = days.agg(F.max("date_valid").alias("_as_of"))
-    with_bound = rates.crossJoin(F.broadcast(bound))
-    days_bound = days.crossJoin(F.broadcast(bound))
-    picked = reports.latest_rates(with_bound, days_bound, F.col("_as_of"))
-    return picked.drop("_as_of")
+    bound = None if as_of is None else F.lit(as_of).cast("date")
+    return reports.latest_rates(tables.rates(spark, tables_dir), tables.days(spark, tables_dir), bound)
 
 
 CHECK_DAYS_UNIQUE_SQL = """SELECT source_id, date_valid, count(*) AS n_records FROM fx_days
