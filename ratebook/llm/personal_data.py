@@ -3,9 +3,9 @@
 Emails, IP addresses, payment cards and international phone numbers have a
 form that patterns decide. Secrets, account numbers, local phone numbers and
 spelled-out emails do not, so a linear-chain conditional random field over word
-shapes labels the words of every line that holds a digit or an ``@``. It is
-trained at the start of a job from the small labelled table below, and decoded
-by Viterbi over batches of lines.
+shapes labels the words of every line. It is trained at the start of a job from
+the small labelled table below. Lines in which no word can outweigh the cost of
+a label are plain; the others are decoded by Viterbi in batches.
 """
 
 from __future__ import annotations
@@ -80,6 +80,9 @@ the password has 8 letters
 a token costs 5 coins
 a key of 128 bits
 the account has 200 followers
+we met at the house and looked at the sea
+put a dot at the end of the line
+at at at at at at at at
 https://example.com/page/1234 was read
 part x100 and part b52 fit
 """.strip().splitlines()
@@ -95,7 +98,11 @@ FAR_BELOW = -1e9
 def word_features(word: str) -> tuple[str, ...]:
     """The shape of a word, how much of it is digits, and the word itself without digits."""
     core = word.strip(EDGES)
-    if HEX.fullmatch(core) and not core.isdigit():
+    if len(core) < 20 and core.isascii() and core.isalpha() and (core[1:].islower() or len(core) == 1):
+        # Most words; what follows would give the same.
+        shape = "a" if core.islower() else "A" if len(core) == 1 else "Aa"
+        return f"shape {shape}", "word 0", "word", f"is {core.lower()}"
+    if HEX.fullmatch(core) and not core.isdigit() and not core.isalpha():
         return "hexadecimal", "long", "quoted" if word[0] in "\"'" else "bare"
     shape = re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", re.sub("[^\x00-\x7f]+", "a", core)))
     digits = sum(c.isdigit() for c in core)
@@ -145,7 +152,14 @@ class ChainModel:
             self.weights += rate * slope / np.sqrt(gathered_w + 1e-8)
             self.moves += rate * slope_m / np.sqrt(gathered_m + 1e-8)
         self.weights[0] = 0
-        self.known: dict[str, np.ndarray] = {}
+        self.names = {f for _, f in self.index}
+        # What words add to the label scores around them, by distance. Row 0 stands between lines and adds nothing.
+        self.added = [np.zeros((len(self.NEAR), k))]
+        self.rows: dict[tuple[str, ...], int] = {}
+        self.known: dict[str, int] = {}
+        # The most that the moves into, within and out of a labelled stretch add for each of its words.
+        gain = self.moves - self.moves[0, 0]
+        self.most_moved = max(gain[1:, 1:].max(), max(0, gain[0, 1:].max()) + max(0, gain[1:, 0].max()))
 
     def _features(self, words: list[str], i: int) -> list[int]:
         near = ((d, words[i + d]) for d in self.NEAR if 0 <= i + d < len(words))
@@ -167,33 +181,56 @@ class ChainModel:
         joint = ahead[:, :-1, :, None] + self.moves + (scores[:, 1:] + back[:, 1:])[:, :, None] - total[:, None, None, None]
         return single, (np.exp(joint) * inside[:, 1:, None, None]).sum((0, 1))
 
-    def _scores(self, word: str) -> np.ndarray:
-        """What a word adds to the label scores of the words around it, by distance."""
-        if (found := self.known.get(word)) is None:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            rows = [[self.index.get((d, f), 0) for f in word_features(word)] for d in self.NEAR]
-            found = self.known[word] = np.array([self.weights[r].sum(0) for r in rows])
-        return found
-
-    def decode(self, lines: list[list[str]]) -> list[np.ndarray]:
-        """The best labels of each line's words, by Viterbi over lines of like length together."""
+    def _number(self, word: str) -> int:
+        """The row of ``added`` for a word. Words with the same features in the model share one."""
+        features = tuple(f for f in word_features(word) if f in self.names)
+        if (n := self.rows.get(features)) is None:
+            n = self.rows[features] = len(self.added)
+            rows = [[self.index.get((d, f), 0) for f in features] for d in self.NEAR]
+            self.added.append(np.array([self.weights[r].sum(0) if r else self.weights[0] for r in rows]))
+        return n
+
+    def _numbers(self, lines: list[list[str]]) -> np.ndarray:
+        """The numbers of all words, with two gaps before each line and at the end."""
+        if len(self.known) > 400_000:
+            self.known.clear()
+        known, numbers = self.known, [0, 0]
+        for words in lines:
+            for word in words:
+                if (n := known.get(word)) is None:
+                    n = known[word] = self._number(word)
+                numbers.append(n)
+            numbers += (0, 0)
+        return np.array(numbers)
+
+    def decode(self, lines: list[list[str]]) -> list[np.ndarray | None]:
+        """The best labels of each line's words, or none if all are plain."""
+        numbers = self._numbers(lines)
+        added = np.array(self.added)
+        scores = np.zeros((len(numbers), len(LABELS)))
+        for d, near in enumerate(self.NEAR):
+            scores[2:-2] += added[numbers[2 + near : len(numbers) - 2 + near], d]
+        starts = 2 + np.cumsum([0, *(len(words) + 2 for words in lines)])
+        telling = np.flatnonzero((scores[:, 1:].max(1) - scores[:, 0] + self.most_moved > 0) & (numbers > 0))
+        out: list[np.ndarray | None] = [None] * len(lines)
+        chosen = np.unique(np.searchsorted(starts, telling, "right") - 1).tolist()
+        found = self._best([scores[starts[i] : starts[i] + len(lines[i])] for i in chosen])
+        for i, labels in zip(chosen, found, strict=True):
+            out[i] = labels if labels.any() else None
+        return out
+
+    def _best(self, lines: list[np.ndarray]) -> list[np.ndarray]:
+        """Viterbi over the word scores of lines of like length together."""
         out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(lines)
         order = sorted(range(len(lines)), key=lambda i: -len(lines[i]))
         while order:
             n = len(lines[order[0]])
-            group, order = order[: max(1, 20_000 // max(n, 1))], order[max(1, 20_000 // max(n, 1)) :]
-            scores = np.zeros((len(group), n + 4, len(LABELS)))
-            for r, i in enumerate(group):
-                if lines[i]:
-                    added = np.array([self._scores(w) for w in lines[i]])
-                    for d, near in enumerate(self.NEAR):
-                        scores[r, 2 - near : 2 - near + len(lines[i])] += added[:, d]
-            scores = scores[:, 2 : n + 2]
+            group, order = order[: max(1, 20_000 // n)], order[max(1, 20_000 // n) :]
+            scores = np.full((len(group), n, len(LABELS)), FAR_BELOW)
             for r, i in enumerate(group):
-                scores[r, len(lines[i]) :] = FAR_BELOW
+                scores[r, : len(lines[i])] = lines[i]
                 scores[r, len(lines[i]) :, 0] = 0
-            best, came = scores[:, 0] if n else scores.sum(1), np.zeros((len(group), n, len(LABELS)), np.int8)
+            best, came = scores[:, 0], np.zeros((len(group), n, len(LABELS)), np.int8)
             for j in range(1, n):
                 step = best[:, :, None] + self.moves
                 came[:, j] = step.argmax(1)
@@ -236,7 +273,6 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-MARK = re.compile("[0-9@]")
 
 Span = tuple[int, int, int]
 
@@ -275,22 +311,21 @@ def fixed_form(text: str) -> list[Span]:
 
 
 def from_context(texts: list[str]) -> list[list[Span]]:
-    """What the trained model finds in the lines of each text that hold a digit or an ``@``."""
-    owner, places = [], []
-    for t, text in enumerate(texts):
-        end = -1
-        while m := MARK.search(text, end + 1):
-            start, end = text.rfind("\n", 0, m.start()) + 1, text.find("\n", m.start())
-            end = len(text) if end < 0 else end
-            owner.append(t)
-            places.append([(w.start(), w.end()) for w in WORD.finditer(text, start, end)])
-    labels = trained().decode([[texts[t][a:b] for a, b in line] for t, line in zip(owner, places, strict=True)])
+    """What the trained model finds in the lines of each text."""
+    lines = [(t, line) for t, text in enumerate(texts) for line in text.split("\n")]
+    labels = trained().decode([line.split() for _, line in lines])
     out: list[list[Span]] = [[] for _ in texts]
-    for t, line, marks in zip(owner, places, labels, strict=True):
-        for i in np.flatnonzero(marks):
-            (start, end), kind = line[i], KINDS.index(LABELS[marks[i]])
-            joins = i and marks[i - 1] == marks[i] and out[t]
-            out[t].append((out[t].pop()[0] if joins else start, kind, end))
+    owner, start = -1, 0
+    for (t, line), marks in zip(lines, labels, strict=True):
+        if t != owner:
+            owner, start = t, 0
+        if marks is not None:
+            places = [(start + w.start(), start + w.end()) for w in WORD.finditer(line)]
+            for i in np.flatnonzero(marks):
+                (first, end), kind = places[i], KINDS.index(LABELS[marks[i]])
+                joins = i and marks[i - 1] == marks[i] and out[t]
+                out[t].append((out[t].pop()[0] if joins else first, kind, end))
+        start += len(line) + 1
     return [[trimmed(text, s) for s in spans] for text, spans in zip(texts, out, strict=True)]
 
 

@@ -77,6 +77,26 @@ def test_sequence_model_labels_lines_it_has_not_seen():
         assert [personal_data.KINDS[k] for _, k, _ in personal_data.from_context([line])[0]] == kinds
 
 
+def test_spelled_out_emails_are_masked_without_digits_in_their_line():
+    # Invented addresses.
+    text = "in 1998\nmail me at jane dot doe at example dot com please\nwe looked at the dot at noon\ncontact sales at example dot net today"
+    masked = ["in 1998", "mail me at [email] please", "we looked at the dot at noon", "contact [email] today"]
+    assert personal_data.masked(text).splitlines() == masked
+
+
+def test_lines_taken_as_plain_have_no_labels():
+    model = personal_data.trained()
+    lines = [prose(i, 12).split() + tail.split() for i in range(40) for tail in ("", "at x dot org", "phone 555-0177", "key at 7", "dot")]
+    skipped, model_moved = model.decode(lines), model.most_moved
+    try:
+        model.most_moved = 1e9
+        decoded = model.decode(lines)
+    finally:
+        model.most_moved = model_moved
+    assert [None if x is None else x.tolist() for x in skipped] == [None if x is None else x.tolist() for x in decoded]
+    assert any(x is not None for x in skipped)
+
+
 def test_license_notices_with_wrong_letters(spark):
     texts = [*ODD_TEXTS, "(CC-BY) GNU Genral Public  Licence; all rights\nreserved, ALL RIGHTS RESERVED", "ccc by"]
     rows = licenses.find_notices(frame(spark, texts)).orderBy("doc_id").collect()
