@@ -137,8 +137,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], url: str = "url") -> Dat
     """
     parts = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     rule = rule_for(F.col("host"), F.col("path"), tuple(rules))
-    # The models read what the owner of a domain chooses; domains themselves are a matter for the rules.
-    line = F.concat(F.regexp_replace("host", r"(^|\.)[^.]*\.[^.]*$", ""), F.col("path"))
+    line = F.concat("host", "path")
     unwanted = F.lit(False)
     for word in UNWANTED:
         unwanted |= F.contains(F.col("host"), F.lit(word))

@@ -122,3 +122,14 @@ def test_addresses_follow_the_longest_rule_then_the_models(spark):
         ("a.net", "/x\ny", "net/"),
     ]
     assert [r.verdict for r in rows[-2:]] == ["block", "allow"]
+
+
+def test_unwanted_words_count_in_the_registered_domain(spark):
+    names = ["alpha", "beta", "gamma", "delta"]
+    addresses = [f"http://{n}-{i}.org/fr/{i}" for i in range(40) for n in names] + [f"http://best-casino{i}.com/en/{i}" for i in range(60)]
+    # "cas1no" is no unwanted word, but reads like one.
+    addresses += ["http://best-cas1no.com/en/1", "http://alpha-beta.com/en/1"]
+    pages = spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string")
+    rows = urls.judge_urls(pages, [urls.Rule("org", "/fr/", True)]).orderBy("page_id").collect()
+    assert {r.verdict for r in rows[160:220]} == {"block"}
+    assert rows[-2].verdict == "block" and rows[-2].lean < rows[-1].lean
