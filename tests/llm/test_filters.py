@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.llm import benchmarks, licenses, personal_data, toxicity, urls
+from ratebook.llm import benchmarks, licenses, personal_data, queries, toxicity, urls
 from tests.llm.samples import ODD_TEXTS, frame, prose
 
 
@@ -24,16 +24,29 @@ def test_unseen_toxic_texts_score_high(spark):
     assert scores[-1] > 0.5 and max(scores[:-1]) < 0.2 and min(scores) >= 0
 
 
-def test_nearest_examples_are_exact(spark):
-    index = toxicity.fit(labelled(spark)).value
-    dense = [(row, index) for row in range(len(index.keys))]
-    at, weights, rest = index.vector({0: 2, 1: 1, 3: 1})
-    scores = []
-    for row, _ in dense:
-        own = {int(t): w for t in range(len(index.idf)) for r, w in zip(*(x[slice(*index.begin[[t * index.blocks + row // toxicity.BLOCK, t * index.blocks + row // toxicity.BLOCK + 1]])] for x in (index.row, index.weights)), strict=True) if r == row}
-        scores.append(rest * index.rest[row] + sum(w * own.get(int(t), 0) for t, w in zip(at, weights, strict=True)))
-    best, likeness = index.nearest(at, weights, rest)
-    assert likeness == pytest.approx(sorted(scores, reverse=True)[: len(best)])
+def test_nearest_examples_are_exact(spark, monkeypatch):
+    # So few dense terms that both ways of multiplying take part.
+    monkeypatch.setattr(toxicity, "DENSE", 20)
+    rows = labelled(spark)
+    index = toxicity.fit(rows).value
+    assert len(index.dense) == 20 < len(index.idf)
+    examples = {r.doc_id: index.vector(r.text or "") for r in rows.where("toxic is not null").collect()}
+    texts = [prose(500, 90), prose(4, 40) + " grumbela unheardof", "unheardof", ""]
+    for text, found in zip(texts, index.likeness([index.vector(t) for t in texts]), strict=True):
+        own = dict(zip(*(x.tolist() for x in index.vector(text)), strict=True))
+        cosines = [sum(w * own.get(t, 0) for t, w in zip(*(x.tolist() for x in examples[key]), strict=True)) for key in index.keys]
+        assert found.tolist() == pytest.approx(cosines, abs=2e-5)
+        best = sorted(range(len(cosines)), key=lambda i: -cosines[i])[:3]
+        expected = [index.keys[i] for i in best if cosines[i] > 0]
+        assert [e["key"] for e in index.judge([text])[0]["evidence"]] == expected
+
+
+def test_copies_of_toxic_examples_without_telling_words_find_them(spark):
+    rows = [(i, prose(i, 80), int(i % 4 == 0)) for i in range(80)]
+    index = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).value
+    judged = index.judge([text for _, text, _ in rows])
+    assert [j["evidence"][0]["key"] for j in judged] == [key for key, _, _ in rows]
+    assert all((j["score"] >= queries.TOXIC_FROM) == toxic for j, (_, _, toxic) in zip(judged, rows, strict=True))
 
 
 def test_without_labels_nothing_is_toxic(spark):
