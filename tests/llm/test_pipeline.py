@@ -24,3 +24,13 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, tmp_path):
     masked = next(r for r in done if r.doc_id == 102)
     assert masked.text.endswith("write to [email]") and masked.n_chars == len(masked.text) and masked.ids[-1] == 2
     assert all(r.score == "extra" for r in done if r.doc_id is not None)
+
+
+def test_few_balanced_labels_leave_clean_documents(spark, tmp_path):
+    # Half of the labelled texts hold an invented insult, in numbers too small to tell which words are toxic.
+    texts = {i: prose(i, 80) + (" grumbela" if i < 10 else "") for i in range(60)}
+    labels = [(i, int(i < 10)) for i in range(20)]
+    spark.createDataFrame(labels, "doc_id long, toxic long").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([*texts.items(), (60, None), (61, "")], "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept >= set(range(20, 62))
