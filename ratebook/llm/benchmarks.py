@@ -1,4 +1,4 @@
-"""Benchmark items that training texts repeat, whole or edited.
+"""Benchmark items that training texts repeat, whole, in part or edited.
 
 Rare three-word runs of the items are looked up in every text. Where one
 stands, the item is aligned with the words around it by the Smith-Waterman
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from math import log, prod
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,10 @@ from ratebook.llm.toxicity import words_of
 RUN = 3
 #: A run is rare if chance would bring it into the items themselves less often than this.
 CHANCE = 1e-3
-#: An item keeps at least so many of its rarest runs.
-SEEDS = 5
+#: Of so many runs in a row, an item keeps the rarest at least, so that each part of it can be found.
+STRETCH = 8
+#: A part of an item is a copy in itself from this alignment score on: so many equal words, less the cost of edits.
+PART = 13
 #: Bytes of items that are looked for together. Larger benchmarks are dealt into several such portions.
 PASS_BYTES = 8 << 20
 #: Cost of a changed, dropped or added word; an equal word counts 1.
@@ -59,9 +61,10 @@ class Items:
         self.words = [np.array([self.numbers[w] for w in ws], np.int64) for ws in words]
         self.seeds: dict[tuple[bytes, ...], list[tuple[int, int]]] = defaultdict(list)
         for i, ws in enumerate(words):
-            runs = sorted((sum(log(counts[w] / total) for w in run), at, run) for at, run in enumerate(zip(*(ws[k:] for k in range(RUN)), strict=False)))
-            for n, (_, at, run) in enumerate(runs):
-                if n < SEEDS or total * prod(counts[w] / total for w in run) < CHANCE:
+            runs = [(total * prod(counts[w] / total for w in run), at, run) for at, run in enumerate(zip(*(ws[k:] for k in range(RUN)), strict=False))]
+            for start in range(0, len(runs), STRETCH):
+                rarest, *others = sorted(runs[start : start + STRETCH])
+                for _, at, run in [rarest, *(r for r in others if r[0] < CHANCE)]:
                     self.seeds[run].append((i, at))
         self.short = {tuple(ws): i for i, ws in enumerate(words) if 0 < len(ws) < RUN}
 
@@ -88,10 +91,14 @@ class Items:
                 window = np.array([self.numbers.get(w, -1) for w in words[first : done + size + size // 2]], np.int64)
                 score, end = align(self.words[item], window)
                 best = max(best, (score / size, -first, end))
-            if best[0] >= least:
-                likeness, first, end = best[0], -best[1], best[2]
-                window = np.array([self.numbers.get(w, -1) for w in words[first : first + end]], np.int64)
-                _, back = align(self.words[item][::-1], window[::-1])
+            likeness, first, end = best[0], -best[1], best[2]
+            if likeness < least and likeness * size < PART:
+                continue
+            window = np.array([self.numbers.get(w, -1) for w in words[first : first + end]], np.int64)
+            score, back = align(self.words[item][::-1], window[::-1])
+            if likeness < least:
+                likeness = score / back
+            if likeness >= least:
                 found.append({"item": self.keys[item], "likeness": likeness, "first_word": first + end - back, "last_word": first + end - 1})
         return found
 
@@ -112,7 +119,8 @@ def _searcher(items: Broadcast, least: float) -> Callable[[Column], Column]:
 def copies_in(text: Column, items: DataFrame, least: float = 0.5, item_key: str = "item_id", item_text: str = "text") -> Column:
     """The benchmark items that a text repeats: key, ``likeness``, ``first_word`` and ``last_word`` of each.
 
-    ``likeness`` is the alignment score as a share of the item's words, ``least`` what counts as a copy. Items of one
+    ``likeness`` is the alignment score as a share of the item's words, ``least`` what counts as a copy. Where only a
+    part of an item is repeated, with a score of ``PART`` or more, it is the share of the words in that part. Items of one
     or two words are found only as whole texts. Null and empty texts and items match nothing. The items are read when
     this is called, and looked for in portions of bounded size.
     """

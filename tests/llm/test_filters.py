@@ -66,6 +66,14 @@ def test_whole_and_edited_benchmark_copies_are_found(spark):
     assert (found[0].likeness, found[0].first_word, found[0].last_word) == (1.0, 50, 89)
 
 
+def test_long_parts_of_benchmark_items_are_found(spark):
+    items = spark.createDataFrame([(i, prose(1000 + i, 400)) for i in range(5)], "item_id long, text string")
+    words = prose(1003, 400).split()
+    texts = [prose(1, 60) + " " + " ".join(words[100:250]) + " " + prose(2, 60), " ".join(words[370:395]), prose(3, 500), " ".join(words[:6])]
+    found = benchmarks.find_items(frame(spark, texts), items).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.likeness, r.first_word, r.last_word) for r in found] == [(0, 3, 1.0, 60, 209), (1, 3, 1.0, 0, 24)]
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 
 
