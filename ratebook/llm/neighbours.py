@@ -19,6 +19,16 @@ class Ordered(NamedTuple):
     kept: Column
 
 
+def _range_of(key: Column, tops: np.ndarray) -> Column:
+    """The number of the range that a key lies in, by the greatest key of each."""
+
+    def ranges(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(np.searchsorted(tops, batch.to_numpy(zero_copy_only=False)), pa.int32())
+
+    return F.arrow_udf(ranges, "int")(key)
+
+
 def in_falling_order(rows: DataFrame, key: str, tie: str) -> Ordered:
     """Deal the rows out once so that each finds the next one in falling order of the long ``key``.
 
@@ -30,14 +40,11 @@ def in_falling_order(rows: DataFrame, key: str, tie: str) -> Ordered:
     order = F.coalesce(F.col(key).cast("long"), F.lit(np.iinfo(np.int64).min))
     n = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = [float(x) for x in np.linspace(0, 1, n + 1)[1:]]
-    found, last = rows.agg(F.percentile_approx(order, cuts, 10 * n), F.max(order)).first()
-    tops = np.unique([*(found or [0]), last or 0]).astype(np.int64)
-
-    def ranges(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(np.searchsorted(tops, batch.to_numpy(zero_copy_only=False)), pa.int32())
-
-    dealt = rows.withColumn("order_key", order).withColumn("order_range", F.arrow_udf(ranges, "int")(F.col("order_key")))
+    found = rows.agg(F.percentile_approx(order, cuts, 10 * n)).first()[0]
+    # The cuts are worked out in doubles, so large ones may be no key: the greatest key of each range takes their place.
+    greatest = rows.select(order.alias("key")).groupBy(_range_of(F.col("key"), np.unique(np.array(found or [0], np.int64)))).agg(F.max("key"))
+    tops = np.unique(np.array([top for _, top in greatest.collect()] or [0], np.int64))
+    dealt = rows.withColumn("order_key", order).withColumn("order_range", _range_of(F.col("order_key"), tops))
     is_top = F.col("order_key") == F.element_at(F.lit([int(t) for t in tops]), F.col("order_range") + 1)
     dealt = dealt.withColumn("order_again", F.explode(F.when(is_top, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     dealt = dealt.withColumn("order_range", (F.col("order_range") + F.col("order_again")) % len(tops))

@@ -112,3 +112,11 @@ def test_each_row_finds_the_next_in_falling_order(spark):
     ordered = [v for _, v in sorted(((-(1 << 63) if k is None else k), f"{k}-{i}") for i, k in enumerate(keys))]
     ordered = sorted(ordered, key=lambda v: -(-(1 << 63) if v.startswith("None") else int(v.split("-")[0])))
     assert found == dict(zip(ordered, ordered[1:] + ordered[:1], strict=True))
+
+
+def test_every_row_of_very_large_keys_finds_the_next(spark):
+    keys = [2**62 + 7 * i for i in range(500)]
+    rows = spark.createDataFrame([(k, str(k)) for k in keys], "doc_id long, text string")
+    dealt, window, kept = neighbours.in_falling_order(rows, "doc_id", tie="text")
+    found = {r.doc_id: r.next for r in dealt.withColumn("next", F.lead("doc_id").over(window)).where(kept).collect()}
+    assert found == dict(zip(keys, [keys[-1], *keys[:-1]], strict=True))
