@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import benchmarks, chunks, licenses, neighbours, personal_data, pieces, repeats, simhash, token_counts, toxicity, urls
+from ratebook.llm import benchmarks, chunks, divergence, licenses, neighbours, personal_data, pieces, repeats, simhash, token_counts, toxicity, urls
 
 TOKEN_LIMIT = 512
 #: Documents that score so much or more are taken to be toxic.
@@ -148,3 +148,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the place and likeness of each copy."""
     return benchmarks.find_items(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+#: Terms listed for each source of a language.
+TELLING_TERMS = 200
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words differ from each other source's, and the terms it uses more than its language does."""
+    audit = divergence.audit_sources(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    parts = {"pair": divergence.ranked(audit.pairs), "term": divergence.ranked(audit.terms, TELLING_TERMS)}
+    done = [rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank") for part, rows in parts.items()]
+    return done[0].unionByName(done[1])
