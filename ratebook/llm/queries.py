@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import benchmarks, chunks, divergence, licenses, neighbours, personal_data, pieces, repeats, simhash, token_counts, toxicity, urls
+from ratebook.llm import benchmarks, chunks, divergence, licenses, nearest, neighbours, personal_data, pieces, repeats, simhash, token_counts, toxicity, urls
 
 TOKEN_LIMIT = 512
 #: Documents that score so much or more are taken to be toxic.
@@ -160,3 +160,9 @@ def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = {"pair": divergence.ranked(audit.pairs), "term": divergence.ranked(audit.terms, TELLING_TERMS)}
     done = [rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank") for part, rows in parts.items()]
     return done[0].unionByName(done[1])
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one."""
+    found = nearest.nearest_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), "vec_id % 20 = 0")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
