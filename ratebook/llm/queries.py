@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import benchmarks, chunks, divergence, licenses, nearest, neighbours, personal_data, pieces, repeats, simhash, token_counts, toxicity, urls
+from ratebook.llm import alignment, benchmarks, chunks, divergence, licenses, nearest, neighbours, personal_data, pieces, repeats, simhash, token_counts, toxicity, urls
 
 TOKEN_LIMIT = 512
 #: Documents that score so much or more are taken to be toxic.
@@ -166,3 +166,11 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest embeddings of every twentieth one."""
     found = nearest.nearest_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), "vec_id % 20 = 0")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its links are in the corpus."""
+    aligned = alignment.align(_documents(spark, tables_dir), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links", "times", "batch"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
