@@ -179,22 +179,22 @@ def audit_sources(documents: DataFrame, least_documents: int = 3) -> Audit:
     counts = written(counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")), "terms")
     found = counts.where("term <> ''")
     kept = found.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("held"))
-    kept = kept.where(F.col("held") >= least_documents).drop("held")
+    kept = written(kept.where(F.col("held") >= least_documents).drop("held"), "kept-terms")
     langs = kept.groupBy("lang").agg(F.count("*").alias("size"), F.sum("lang_count").alias("lang_total"))
-    sized = langs.withColumn("buckets", F.ceil(F.col("size") / BUCKET_TERMS).cast("int"))
-    kept = kept.join(sized, "lang").withColumn("bucket", F.pmod(F.xxhash64("term"), F.col("buckets")).cast("int"))
+    buckets = -(-(langs.agg(F.max("size")).first()[0] or 1) // BUCKET_TERMS)
     bucket = Window.partitionBy("lang", "bucket")
+    kept = kept.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int"))
     kept = kept.withColumn("id", (F.row_number().over(bucket.orderBy("term")) - 1).cast("int")).withColumn("n_terms", F.count("*").over(bucket))
-    used = written(found.drop("documents").join(kept.drop("buckets"), ["lang", "term"]), "kept-terms")
+    used = written(found.drop("documents").join(kept, ["lang", "term"]), "used-terms")
 
     # Every source has a row in every bucket, since the terms that it lacks are priced too.
     groups = counts.where("term = ''").select("lang", "source")
     totals = used.groupBy("lang", "source").agg(F.sum("count").alias("own"))
-    groups = groups.join(totals, ["lang", "source"], "left").join(sized, "lang", "left")
+    groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.withColumn("total", F.coalesce("own", F.lit(0)) + F.coalesce("size", F.lit(0)))
     blocks = groups.groupBy("lang").agg(F.ceil(F.count("*") / BLOCK_SOURCES).cast("int").alias("blocks"))
     groups = groups.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("source"), F.col("blocks")).cast("int"))
-    cells = groups.select("lang", "source", "total", "block", "blocks", F.explode(F.sequence(F.lit(0), F.coalesce("buckets", F.lit(1)) - 1)).alias("bucket"))
+    cells = groups.select("lang", "source", "total", "block", "blocks", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
     cells = cells.join(used.select("lang", "bucket", "n_terms").distinct(), ["lang", "bucket"], "left").fillna(0, ["n_terms"])
     arrays = used.groupBy("lang", "source", "bucket").agg(F.sort_array(F.collect_list(F.struct("id", "count"))).alias("terms"))
     cells = cells.join(arrays, ["lang", "source", "bucket"], "left").select(
@@ -214,7 +214,7 @@ def audit_sources(documents: DataFrame, least_documents: int = 3) -> Audit:
 
     own = share(F.col("count"), F.col("total"), _div)
     all_of_it = share(F.col("lang_count"), F.col("lang_total") + F.col("size"), _div)
-    terms = used.join(groups.select("lang", "source", "total"), ["lang", "source"]).withColumns({"p": own, "q": all_of_it})
+    terms = used.join(groups.select("lang", "source", "total", "size", "lang_total"), ["lang", "source"]).withColumns({"p": own, "q": all_of_it})
     terms = terms.where("count > 0 AND p > q").select("lang", "source", F.col("term").alias("item"), excess(F.col("p"), F.col("q"), _div).alias("value"))
     return Audit(pairs, terms)
 
