@@ -213,6 +213,21 @@ def append_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_append_days(store, tables.bulletins(spark, tables_dir))
 
 
+def stage_views_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the stage views hold of each year after all stored rows were laid out by year and the landed days appended.
+
+    The views are published before the landed days load, and show them all the same. A read that bounds the views'
+    ``year`` (see ``store.between``) opens only the files of those years.
+    """
+    store = Store.fresh(spark, "by-year")
+    store.append(tables.rates(spark, tables_dir), tables.days(spark, tables_dir))
+    models.publish_stage_views(store)
+    run_append_days(store, tables.bulletins(spark, tables_dir))
+    span = [F.count(F.lit(1)).alias("n_rows"), F.min("date_valid").alias("first_date"), F.max("date_valid").alias("last_date")]
+    held = [spark.table(view).groupBy(F.lit(view).alias("view_name"), "year").agg(*span) for view in models.STAGE_VIEWS]
+    return held[0].unionByName(held[1])
+
+
 def weekly_from_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed day's first ``ok`` file into fresh tables and return their weekly mart."""
     store = Store.fresh(spark, "from-bulletins")
@@ -338,3 +353,21 @@ FROM info i JOIN parsed p USING (file_id)"""
 
 
 APPEND_DAYS_SQL = _append_days_sql()
+
+
+def _stage_views_partitioned_sql() -> str:
+    from ratebook.plans.landing import PARSED_CTE, RANKED_AGAINST_STORED_CTE, RATES_OF_OK_FILES
+
+    span = "count(*) AS n_rows, min(date_valid) AS first_date, max(date_valid) AS last_date"
+    return f"""WITH {PARSED_CTE}, {RANKED_AGAINST_STORED_CTE},
+accepted AS (SELECT file_id, date_valid FROM ranked WHERE status = 'ok' AND rk = 1 AND NOT stored),
+held AS (
+    SELECT 'stage_rates' AS view_name, date_valid FROM fx_rates
+    UNION ALL SELECT 'stage_rates', date_valid FROM ({RATES_OF_OK_FILES}) WHERE file_id IN (SELECT file_id FROM accepted)
+    UNION ALL SELECT 'stage_days', date_valid FROM fx_days
+    UNION ALL SELECT 'stage_days', date_valid FROM accepted
+)
+SELECT view_name, CAST(year(date_valid) AS INTEGER) AS year, {span} FROM held GROUP BY ALL"""
+
+
+STAGE_VIEWS_PARTITIONED_SQL = _stage_views_partitioned_sql()

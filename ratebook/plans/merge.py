@@ -4,8 +4,8 @@ A new day changes the groups of its publisher's calendar week. If it is an
 earlier Monday than the publisher's first loaded Monday, the anchor moves and
 every group of that publisher is recomputed. All other mart rows are carried
 over unchanged, so the result equals a full rebuild while the aggregation
-only runs over the touched groups. The new mart is written as a new version;
-the previous one is left as it was.
+only runs over the touched groups. The mart is stored by month, and only the
+files of months with a touched group are written again.
 """
 
 from __future__ import annotations
@@ -48,16 +48,42 @@ def mart_of_weeks(rates: DataFrame, days: DataFrame, weeks: DataFrame, moved: Da
     return weekly.to_mart(weekly.aggregate_weeks(weekly.join_day_facts(rates, due)))
 
 
-def merge_weeks(old_mart: DataFrame, rates: DataFrame, days: DataFrame, added_days: DataFrame, moved: DataFrame) -> DataFrame:
-    """The mart after adding ``added_days``: untouched rows kept, touched groups recomputed.
+def by_month(mart: DataFrame) -> DataFrame:
+    """Mart rows with the column that they are stored by, the month of their week's Monday as a number like 202401."""
+    monday = week_start(F.col("start_date"))
+    return mart.select(*schemas.WEEKLY_MART_COLUMNS, (F.year(monday) * 100 + F.month(monday)).alias("month"))
 
-    ``rates`` and ``days`` are the stored tables after the addition.
+
+def build_mart(store: Store) -> None:
+    """Write the weekly mart anew from the stored tables."""
+    store.write_models({"weekly_mart": by_month(weekly.weekly_mart(store.rates(), store.days()))}, partition="month")
+
+
+def stored_mart(store: Store) -> DataFrame:
+    return store.model("weekly_mart", schemas.STORED_MART).select(*schemas.WEEKLY_MART_COLUMNS)
+
+
+def merge_weeks(store: Store, changed_days: DataFrame, moved: DataFrame) -> None:
+    """Bring the stored mart up to date after ``changed_days`` were stored and the first Monday of ``moved`` publishers changed.
+
+    Touched groups are recomputed. Months without any keep their files.
     """
-    weeks = touched_weeks(added_days)
-    recomputed = mart_of_weeks(rates, days, weeks, moved)
-    old = old_mart.withColumn("week", week_start(F.col("start_date")))
-    kept = old.join(weeks, ["source_id", "week"], "left_anti").join(moved, "source_id", "left_anti")
-    return kept.select(*schemas.WEEKLY_MART_COLUMNS).unionByName(recomputed.select(*schemas.WEEKLY_MART_COLUMNS))
+    weeks, spark = touched_weeks(changed_days), store.spark
+    path = store.scratch("weeks")
+    by_month(mart_of_weeks(store.rates(), store.days(), weeks, moved)).write.parquet(path)
+    recomputed = spark.read.schema(schemas.STORED_MART).parquet(path)
+    old = store.model("weekly_mart", schemas.STORED_MART).withColumn("week", week_start(F.col("start_date")))
+    due = old.join(weeks, ["source_id", "week"], "left_semi").select("month").union(old.join(moved, "source_id", "left_semi").select("month"))
+    # At most one value for each month of the calendar.
+    months = lambda rows: {r.month for r in rows.select("month").distinct().collect()}
+    new, gone = months(recomputed), months(due)
+    kept = old.join(weeks, ["source_id", "week"], "left_anti").join(moved, "source_id", "left_anti").drop("week")
+    left = gone - new and months(kept.where(F.col("month").isin(*(gone - new))))
+    if gone - new - set(left):
+        # A month lost all its rows, which replacing its files by new ones cannot express.
+        store.write_models({"weekly_mart": kept.unionByName(recomputed)}, partition="month")
+    elif new | gone:
+        store.update_model("weekly_mart", kept.where(F.col("month").isin(*(new | gone))).unionByName(recomputed), "month")
 
 
 def load_missing_days(store: Store, bulletins: DataFrame) -> DataFrame:
@@ -66,21 +92,19 @@ def load_missing_days(store: Store, bulletins: DataFrame) -> DataFrame:
     return loads.load_requested(store, requested, bulletins)
 
 
-def merge_new_days(store: Store, mart: DataFrame, bulletins: DataFrame) -> DataFrame:
-    """Load every landed day absent from the store, then merge it into ``mart``."""
+def merge_new_days(store: Store, bulletins: DataFrame) -> DataFrame:
+    """Load every landed day absent from the store and merge it into the stored mart; returns the mart."""
     old_days = store.days()
     added = load_missing_days(store, bulletins).where(F.col("status") == "loaded").select(*DAY_KEY)
-    rates, days = store.rates(), store.days()
-    merged = merge_weeks(mart, rates, days, added, moved_anchors(old_days, days))
-    version = store.write_models({"weekly_mart": merged})
-    return store.spark.read.parquet(f"{store.root}/models/{version}/weekly_mart")
+    merge_weeks(store, added, moved_anchors(old_days, store.days()))
+    return stored_mart(store)
 
 
 def weekly_mart_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart over the stored tables, then every landed day not yet stored merged into it."""
     store = Store.fresh(spark, "merge", base_dir=tables_dir)
-    store.write_models({"weekly_mart": weekly.weekly_mart(store.rates(), store.days())})
-    return merge_new_days(store, store.model("weekly_mart"), tables.bulletins(spark, tables_dir))
+    build_mart(store)
+    return merge_new_days(store, tables.bulletins(spark, tables_dir))
 
 
 def _sql() -> str:

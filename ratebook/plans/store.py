@@ -3,9 +3,14 @@
 Plain Parquet has no transactions, so a load is made visible by a commit
 marker written after its data:
 
-    {root}/rates/load={id}/   rate rows of one load
-    {root}/days/load={id}/    day rows of the same load
-    {root}/commits/load={id}/ one row, written last, which publishes the load
+    {root}/rates/load={id}/year={year}/  rate rows of one load
+    {root}/days/load={id}/year={year}/   day rows of the same load
+    {root}/commits/load={id}/            one row, written last, which publishes the load
+
+Every writer keeps rows in the folder of the calendar year of their
+``date_valid``, and rows without a date in that of the year NULL (``by_year``).
+The tables thus have a column ``year``, and reads that bound it open only the
+files of those years; ``between`` bounds both it and the date.
 
 Every attempt to load writes new folders, so a job that stops before its
 marker leaves files nobody reads and can simply run again. Readers see the
@@ -17,13 +22,15 @@ found, and the loads that were visible, when it was made.
 
 Model outputs (core copies, weekly table) are versioned the same way under
 ``{root}/models/{version}/`` with markers in ``{root}/model_commits/`` that
-also name the latest load they include.
+name the version and the latest load it includes. ``update_model`` replaces
+single partitions of the latest version in place.
 
 One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -36,9 +43,11 @@ from ratebook import schemas
 from ratebook.session import new_work_dir
 from ratebook.sources import tables
 
-#: ``seq`` orders markers by time. ``kind`` is ``append`` or ``replace``, or ``note`` for a load without days. ``source``
-#: is the stream batch that was loaded or the last load a model includes; ``until`` the latest arrival in that batch.
-MARKER = "seq string, kind string, source string, until timestamp"
+#: ``seq`` orders markers by time. ``kind`` is ``append`` or ``replace``, or ``note`` for a load without days; for models,
+#: their version. ``source`` is the stream batch that was loaded, or the last load that the models include.
+MARKER = "seq string, kind string, source string"
+#: The year of rows without a date, as Spark names its folder.
+NO_YEAR = "year=__HIVE_DEFAULT_PARTITION__"
 BASE_TABLES = {"rates": "fx_rates", "days": "fx_days"}
 SCHEMAS = {"rates": schemas.RATES, "days": schemas.DAYS}
 
@@ -48,6 +57,17 @@ def new_id() -> str:
     return f"t{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+def by_year(rows: DataFrame, path: str) -> None:
+    """Write stored rows to a new folder, each year in one of its own and in files of a useful size."""
+    dated = rows.withColumn("year", F.year("date_valid"))
+    dated.hint("rebalance", "year").write.partitionBy("year").parquet(path)
+
+
+def between(rows: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The rows of a stage view from ``first`` to ``last``, both included; only files of these years are opened."""
+    return rows.where(F.col("year").between(first.year, last.year) & F.col("date_valid").between(first, last))
+
+
 class Store:
     """Stored ``fx_rates`` and ``fx_days`` under ``root``, optionally on top of read-only base tables."""
 
@@ -73,8 +93,8 @@ class Store:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _commit(self, load_id: str, kind: str, name: str = "commits", source: str | None = None, until=None) -> None:
-        marker = self.spark.createDataFrame([(new_id(), kind, source, until)], MARKER)
+    def _commit(self, load_id: str, kind: str, name: str = "commits", source: str | None = None) -> None:
+        marker = self.spark.createDataFrame([(new_id(), kind, source)], MARKER)
         marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{name}/load={load_id}")
 
     def has_batch(self, source: str) -> bool:
@@ -86,10 +106,6 @@ class Store:
         changes = self._markers().where(F.col("kind").isin("append", "replace"))
         return changes.agg(F.max("seq")).first()[0] or ""
 
-    def latest_arrival(self, query_name: str):
-        """The latest arrival time in the batches that a stream has loaded."""
-        return self._markers().where(F.startswith("source", F.lit(f"{query_name}-"))).agg(F.max("until")).first()[0]
-
     # ----- readers ----------------------------------------------------
     def _prepare(self) -> None:
         """Make sure that both tables exist and that the base tables are as declared."""
@@ -99,20 +115,31 @@ class Store:
                     tables.read_table(self.spark, self.base_dir, name)
             self.ready = True
             if self._markers().isEmpty():
-                self.append(*(self.spark.createDataFrame([], s) for s in SCHEMAS.values()), kind="note")
+                self._declare("note")
+
+    def _declare(self, kind: str) -> str:
+        """Commit a load of no rows, with files that hold the declared columns."""
+        load_id = new_id()
+        for name, schema in SCHEMAS.items():
+            self.spark.createDataFrame([], schema).write.parquet(f"{self.root}/{name}/load={load_id}/{NO_YEAR}")
+        self._commit(load_id, kind)
+        return load_id
 
     def table_sql(self, table: str, until: str | None = None) -> str:
-        """A SELECT of the rows of ``rates`` or ``days`` that are visible when it runs, or were at marker ``until``."""
+        """A SELECT of the rows of ``rates`` or ``days``, with their ``year``, that are visible when it runs.
+
+        With ``until``, those that were visible at that marker. Base tables keep a layout of their own.
+        """
         self._prepare()
         columns = ", ".join(SCHEMAS[table].fieldNames())
         commits = f"(SELECT * FROM parquet.`{self.root}/commits`" + (f" WHERE seq <= '{until}')" if until else ")")
-        text = f"""SELECT {columns} FROM parquet.`{self.root}/{table}` WHERE load IN (
+        text = f"""SELECT {columns}, CAST(year AS INT) AS year FROM parquet.`{self.root}/{table}` WHERE load IN (
     SELECT load FROM {commits}
     WHERE seq >= (SELECT coalesce(max(seq), '') FROM {commits} WHERE kind = 'replace'))"""
         if self.base_dir:
             base = tables.table_path(self.base_dir, BASE_TABLES[table])
             text += f"""
-UNION ALL SELECT {columns} FROM parquet.`{base}`
+UNION ALL SELECT {columns}, year(date_valid) AS year FROM parquet.`{base}`
 WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
         return text
 
@@ -120,7 +147,7 @@ WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
         # Spark takes two scans of one folder for the same, whatever files each has listed, and may reuse the older
         # one's rows. The marker in the text keeps readers made before and after a load apart.
         self._prepare()
-        return self.spark.sql(self.table_sql(table, self._markers().agg(F.max("seq")).first()[0]))
+        return self.spark.sql(self.table_sql(table, self._markers().agg(F.max("seq")).first()[0])).drop("year")
 
     def rates(self) -> DataFrame:
         return self._now("rates")
@@ -131,7 +158,7 @@ WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
     # ----- writers ----------------------------------------------------
     def reset(self) -> str:
         """Replace both tables with empty ones of the declared schema; returns the load id."""
-        return self.append(*(self.spark.createDataFrame([], s) for s in SCHEMAS.values()), kind="replace")
+        return self._declare("replace")
 
     def append(
         self,
@@ -139,7 +166,6 @@ WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
         days: DataFrame,
         kind: str = "append",
         source: str | None = None,
-        until=None,
         extras: dict[str, DataFrame] | None = None,
     ) -> str:
         """Append rate rows and day rows as one visible unit; returns the load id.
@@ -149,11 +175,11 @@ WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
         the call (including the two given) are unaffected.
         """
         load_id = new_id()
-        rates.select(*schemas.RATE_COLUMNS).write.parquet(f"{self.root}/rates/load={load_id}")
-        days.select(*schemas.DAY_COLUMNS).write.parquet(f"{self.root}/days/load={load_id}")
+        by_year(rates.select(*schemas.RATE_COLUMNS), f"{self.root}/rates/load={load_id}")
+        by_year(days.select(*schemas.DAY_COLUMNS), f"{self.root}/days/load={load_id}")
         for name, df in (extras or {}).items():
             df.write.parquet(f"{self.root}/{name}/load={load_id}")
-        self._commit(load_id, kind, source=source, until=until)
+        self._commit(load_id, kind, source=source)
         return load_id
 
     def extra(self, name: str, schema: T.StructType, since: str = "") -> DataFrame:
@@ -172,23 +198,38 @@ WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
         return f"{self.root}/scratch/{name}-{new_id()}"
 
     # ----- model outputs ----------------------------------------------
-    def write_models(self, outputs: dict[str, DataFrame]) -> str:
-        """Write a new version of the model outputs and publish it with one marker."""
+    def write_models(self, outputs: dict[str, DataFrame], partition: str | None = None) -> str:
+        """Write a new version of the model outputs, by ``partition`` if given, and publish it with one marker."""
         version, included = new_id(), self.last_commit()
         for name, df in outputs.items():
-            df.write.parquet(f"{self.root}/models/{version}/{name}")
-        self._commit(version, "models", name="model_commits", source=included)
+            writer = df.write if partition is None else df.hint("rebalance", partition).write.partitionBy(partition)
+            writer.parquet(f"{self.root}/models/{version}/{name}")
+        self._commit_model(version, included)
         return version
 
+    def update_model(self, name: str, rows: DataFrame, partition: str) -> None:
+        """Put ``rows`` in place of those partitions of a model that they belong to. Files of all others stay.
+
+        While files change, the marker says that the model includes no load, so that after a stop it is built anew.
+        """
+        version, included = self.model_version(), self.last_commit()
+        self._commit_model(version, "")
+        writer = rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition).parquet(f"{self.root}/models/{version}/{name}")
+        self._commit_model(version, included)
+
+    def _commit_model(self, version: str, included: str) -> None:
+        self._commit(new_id(), version, name="model_commits", source=included)
+
     def _latest_model(self):
         return self._markers("model_commits").orderBy(F.col("seq").desc()).first()
 
     def model_version(self) -> str | None:
         latest = self._latest_model()
-        return latest.load if latest else None
+        return latest.kind if latest else None
 
     def included_commit(self) -> str | None:
-        """The latest load that the current models include; None without models."""
+        """The latest load that the current models include, empty if their update was stopped; None without models."""
         latest = self._latest_model()
         return latest.source if latest else None
 
@@ -200,8 +241,10 @@ WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
         """Markers of the loads that changed the tables after ``commit``."""
         return self._markers().where((F.col("seq") > commit) & F.col("kind").isin("append", "replace"))
 
-    def model(self, name: str) -> DataFrame:
+    def model(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """An output of the latest version. One stored in partitions needs its ``schema``, since it may have no files."""
         version = self.model_version()
         if version is None:
             raise LookupError(f"no model outputs have been built in {self.root}")
-        return self.spark.read.parquet(f"{self.root}/models/{version}/{name}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/models/{version}/{name}")

@@ -84,6 +84,11 @@ WEEKLY = T.StructType(
     ]
 )
 
+#: The weekly mart as it is stored, by the month of each week's Monday.
+STORED_MART = T.StructType(
+    [WEEKLY["source_id"], T.StructField("week_desc", T.StringType()), *WEEKLY.fields[1:], T.StructField("month", T.IntegerType())]
+)
+
 TABLES = {
     "fx_rates": RATES,
     "fx_days": DAYS,

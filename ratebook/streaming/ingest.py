@@ -1,23 +1,22 @@
 """Continuous loading of landed bulletin files with Structured Streaming.
 
 The landing table (one Parquet row per landed file, schema declared) is read
-as a file stream; files are processed in arrival order. Each micro-batch is
-loaded with ``foreachBatch``:
+as a file stream. Each micro-batch is loaded with ``foreachBatch``:
 
-* files are parsed and validated; within the batch, the first ``ok`` file of a
-  publisher-day (by ``landed_at``, then ``file_path``) is ``loaded`` unless the
-  store already holds that day, every other ``ok`` file is ``duplicate``;
+* files are parsed and validated. Of all ``ok`` files of a publisher-day, the
+  first by ``landed_at``, then ``file_path``, is to be stored, unless something
+  else has stored that day before;
 * rates, days and the per-file report are appended to the store as one
   committed load whose marker names the batch, so a batch replayed after a
   failure is recognised and not loaded twice;
 * whenever the tables are ahead of the model outputs, these are refreshed, also
   for a load after which the query stopped.
 
-Batches must come in order of arrival, since the first file of a day wins: a
-batch with a file that landed before an earlier batch's latest one fails.
+Files may come late, in any order and in any batches: the report keeps the
+arrival of each file, and a file that landed before the one whose day is stored
+takes its place. Only such a batch writes the stored tables anew. The final
+tables and the report equal one batch over all files. There is no watermark.
 
-There is no watermark: a late file for an old day is accepted like any other,
-and first write wins is checked against the store, not against time.
 Progress lives in the checkpoint folder, so a restarted query resumes with
 the first file it has not committed.
 """
@@ -27,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,13 +36,19 @@ from ratebook.plans.store import Store
 
 DAY_KEY = ["source_id", "date_valid"]
 
-FILE_REPORT = T.StructType(
+#: What is kept of each file. ``n_rates`` counts the rates of an ``ok`` file; ``taken`` tells that its day was stored before
+#: by something else, ``stores`` that its batch stored it.
+ARRIVALS = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
         T.StructField("source_id", T.LongType()),
         T.StructField("date_valid", T.DateType()),
         T.StructField("status", T.StringType()),
         T.StructField("n_rates", T.IntegerType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("taken", T.BooleanType()),
+        T.StructField("stores", T.BooleanType()),
     ]
 )
 
@@ -67,25 +72,25 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def file_statuses(parsed: DataFrame, stored_days: DataFrame) -> DataFrame:
-    """Per-file outcome of one batch: validation status, turned into loaded or duplicate for ``ok`` files."""
+def same_day(one: DataFrame, other: DataFrame) -> list[Column]:
+    """Equal publisher and requested day; unknown days are one day."""
+    return [one[k].eqNullSafe(other[k]) for k in DAY_KEY]
+
+
+def first_arrivals(report: DataFrame) -> Column:
+    """Whether a file is the first ``ok`` one of its publisher-day in a report."""
     ok = F.col("status") == "ok"
-    first = Window.partitionBy(*DAY_KEY, ok.alias("_ok")).orderBy("landed_at", "file_path")
-    stored = stored_days.where(F.col("date_valid").isNotNull()).select(*DAY_KEY).distinct().withColumn("_stored", F.lit(True))
-    ranked = parsed.withColumn("_rank", F.when(ok, F.row_number().over(first))).join(stored, DAY_KEY, "left")
-    loads = ok & (F.col("_rank") == 1) & F.col("_stored").isNull()
-    status = F.when(loads, F.lit("loaded")).when(ok, F.lit("duplicate")).otherwise(F.col("status"))
-    return ranked.select(
-        "file_id",
-        "source_id",
-        "date_valid",
-        status.alias("status"),
-        F.when(loads, F.col("n_rates")).otherwise(F.lit(0)).cast("int").alias("n_rates"),
-    )
+    place = F.row_number().over(Window.partitionBy(*DAY_KEY, ok).orderBy("landed_at", "file_path"))
+    return ok & (place == 1)
 
 
-class OutOfOrder(ValueError):
-    """A batch holds files that landed before files already loaded."""
+def file_statuses(report: DataFrame) -> DataFrame:
+    """Per-file outcome: validation status, turned into loaded or duplicate for ``ok`` files."""
+    ranked = report.withColumn("first", first_arrivals(report))
+    loads = F.col("first") & ~F.col("taken")
+    status = F.when(loads, "loaded").when(F.col("status") == "ok", "duplicate").otherwise(F.col("status"))
+    n_rates = F.when(loads, F.col("n_rates")).otherwise(F.lit(0)).cast("int")
+    return ranked.select("file_id", "source_id", "date_valid", status.alias("status"), n_rates.alias("n_rates"))
 
 
 def load_batch(store: Store, batch: DataFrame, batch_id: int, query_name: str) -> str | None:
@@ -93,24 +98,34 @@ def load_batch(store: Store, batch: DataFrame, batch_id: int, query_name: str) -
     source = f"{query_name}-{batch_id:012d}"
     if store.has_batch(source):
         return None
-    first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
-    before = store.latest_arrival(query_name)
-    if first and before and first < before:
-        raise OutOfOrder(f"batch {batch_id} has a file landed at {first}, but files up to {before} are already loaded")
     spark = store.spark
     parsed = B.parse_bulletins(batch).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        known = store.extra(f"{query_name}_report", ARRIVALS).where("status = 'ok'")
+        known = known.groupBy(*DAY_KEY).agg(F.min(F.struct("landed_at", "file_path")).alias("earlier"), F.bool_or("taken").alias("was_taken"))
+        stored = store.days().where(F.col("date_valid").isNotNull()).select(*DAY_KEY).distinct().withColumn("stored", F.lit(True))
+        found = parsed.select(*[f for f in ARRIVALS.fieldNames() if f not in ("taken", "stores")])
+        found = found.join(known, same_day(found, known), "left").drop(*[known[k] for k in DAY_KEY]).join(stored, DAY_KEY, "left")
+        # A day is taken if it was stored by something else than this stream's files.
+        found = found.withColumn("taken", F.coalesce("was_taken", "stored", F.lit(False)))
+        comes_first = F.col("earlier").isNull() | (F.struct("landed_at", "file_path") < F.col("earlier"))
+        found = found.withColumn("stores", first_arrivals(found) & ~F.col("taken") & comes_first)
         report_path = store.scratch(f"{query_name}-{batch_id}")
-        file_statuses(parsed, store.days()).write.parquet(report_path)
-        report = spark.read.schema(FILE_REPORT).parquet(report_path)
-        loaded_files = report.where(F.col("status") == "loaded").select("file_id")
-        picked = parsed.join(loaded_files, "file_id", "left_semi")
-        kind = "note" if loaded_files.isEmpty() else "append"
-        extras = {f"{query_name}_report": report}
-        load_id = store.append(B.rates_of(picked), B.day_info_of(picked), kind, source, last, extras)
+        found.select(*ARRIVALS.fieldNames(), F.col("earlier").isNotNull().alias("replaces")).write.parquet(report_path)
+        report = spark.read.parquet(report_path)
+        loaded = report.where("stores")
+        picked = parsed.join(loaded.select("file_id"), "file_id", "left_semi")
+        rates, days = B.rates_of(picked).select(*schemas.RATE_COLUMNS), B.day_info_of(picked).select(*schemas.DAY_COLUMNS)
+        kind = "note" if loaded.isEmpty() else "append"
+        replaced = loaded.where("replaces").select(*DAY_KEY)
+        if not replaced.isEmpty():
+            kind = "replace"
+            pairs = ((store.rates(), rates), (store.days(), days))
+            rates, days = (old.join(replaced, same_day(old, replaced), "left_anti").unionByName(new) for old, new in pairs)
+        load_id = store.append(rates, days, kind, source, extras={f"{query_name}_report": report.drop("replaces")})
     finally:
         parsed.unpersist()
-    return load_id if kind == "append" else None
+    return None if kind == "note" else load_id
 
 
 def run_ingest(
@@ -142,7 +157,12 @@ def run_ingest(
 
 def ingest_report(store: Store, query_name: str = "ingest") -> DataFrame:
     """Per-file outcomes of every committed batch."""
-    return store.extra(f"{query_name}_report", FILE_REPORT)
+    return file_statuses(store.extra(f"{query_name}_report", ARRIVALS))
+
+
+def loaded_files(store: Store, query_name: str, since: str) -> DataFrame:
+    """Files whose days were stored, or replaced another's, by batches committed after ``since``."""
+    return store.extra(f"{query_name}_report", ARRIVALS, since).where("stores")
 
 
 def run_rejects(stream: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators import weekly
 from ratebook.plans import merge, models
 from ratebook.plans.store import Store
 from ratebook.sources import tables
@@ -32,22 +31,19 @@ def stream_rejects_into(spark: SparkSession, landing_path: str, out_dir: str, ma
 def refresh_mart(store: Store) -> None:
     """Merge the days loaded since the last refresh into the live weekly mart.
 
-    The mart is built in full when there is none yet, or when something other than this stream has changed the tables.
+    The mart is built in full when there is none yet, when an update of it was stopped, or when something other than
+    this stream has changed the tables.
     """
     included = store.included_commit()
     others = store.loads_since(included or "").where(~F.coalesce(F.startswith("source", F.lit("mart-")), F.lit(False)))
-    if included is None or not others.isEmpty():
-        store.write_models({"weekly_mart": weekly.weekly_mart(store.rates(), store.days())})
+    if not included or not others.isEmpty():
+        merge.build_mart(store)
         return
-    added = store.extra("mart_report", ingest.FILE_REPORT, since=included)
-    added_days = added.where(F.col("status") == "loaded").select("source_id", "date_valid")
-    days_now = store.days()
-    # Loaded days were not stored before (first write wins), so removing them gives the previous days.
-    old_days = days_now.join(added_days, ["source_id", "date_valid"], "left_anti")
-    merged = merge.merge_weeks(
-        store.model("weekly_mart"), store.rates(), days_now, added_days, merge.moved_anchors(old_days, days_now)
-    )
-    store.write_models({"weekly_mart": merged})
+    changed = ingest.loaded_files(store, "mart", since=included).select("source_id", "date_valid").distinct()
+    days = store.days()
+    # Without the changed days these are the previous ones, but for days whose file was replaced; those had the same date.
+    before = days.join(changed, ["source_id", "date_valid"], "left_anti")
+    merge.merge_weeks(store, changed, merge.moved_anchors(before, days))
 
 
 def stream_weekly_mart_into(store: Store, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,7 +51,7 @@ def stream_weekly_mart_into(store: Store, landing_path: str, max_files_per_trigg
     ingest.run_ingest(store, stream, f"{store.root}/checkpoints/mart", query_name="mart", after_load=refresh_mart)
     if store.model_version() is None:
         refresh_mart(store)
-    return store.model("weekly_mart")
+    return merge.stored_mart(store)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

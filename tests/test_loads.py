@@ -13,7 +13,7 @@ from ratebook.compare import diff
 from ratebook.operators import bulletins as B
 from ratebook.operators import requests as R
 from ratebook.plans import loads, models
-from ratebook.plans.store import Store
+from ratebook.plans.store import Store, between
 from ratebook.sources import tables
 from tests.conftest import spark_rows
 from tests.helpers import assert_matches_sql
@@ -193,6 +193,7 @@ MODEL_CASES = [
     (models.rebuild_models, models.REBUILD_MODELS_SQL),
     (models.publish_views, models.PUBLISH_VIEWS_SQL),
     (loads.append_days, loads.APPEND_DAYS_SQL),
+    (loads.stage_views_partitioned, loads.STAGE_VIEWS_PARTITIONED_SQL),
 ]
 
 
@@ -248,3 +249,32 @@ def test_increment_loads_the_current_date_by_default(spark, small_dir):
     report = loads.increment(spark, small_dir).collect()
     assert len(report) == tables.sources(spark, small_dir).count()
     assert {r.date_valid for r in report} == {spark.sql("SELECT current_date()").first()[0]}
+
+
+def test_a_read_between_two_dates_opens_only_files_of_their_years(spark, tmp_path):
+    """The files of the other year are spoilt, so that opening them fails."""
+    store = Store(spark, str(tmp_path))
+    for source, date in enumerate(["2022-12-31", "2023-01-01", "2023-12-31", "2024-01-01"]):
+        store.append(*day(spark, source, date))
+    models.publish_stage_views(store)
+    first, last = dt.date(2022, 12, 31), dt.date(2023, 12, 31)
+    plain = spark.table("stage_rates").where(F.col("date_valid").between(first, last)).collect()
+    for path in tmp_path.glob("*/*/year=2024/part-*"):
+        path.write_bytes(b"spoilt")
+    for view in models.STAGE_VIEWS:
+        rows = between(spark.table(view), first, last).collect()
+        assert sorted(str(r.date_valid) for r in rows) == ["2022-12-31", "2023-01-01", "2023-12-31"]
+    assert sorted(map(tuple, between(spark.table("stage_rates"), first, last).collect())) == sorted(map(tuple, plain))
+    with pytest.raises(Exception, match="spoilt|not a Parquet|CANNOT_READ_FILE_FOOTER|FAILED_READ_FILE"):
+        spark.table("stage_days").collect()
+
+
+def test_rows_without_a_date_are_kept_in_the_year_null(spark):
+    store = Store.fresh(spark, "test-undated")
+    rates, days = day(spark, 1, "2024-01-02")
+    undated = [t.withColumn("date_valid", F.lit(None).cast("date")) for t in (rates, days)]
+    store.append(*undated)
+    models.publish_stage_views(store)
+    assert [(r.source_id, r.date_valid, r.year) for r in spark.table("stage_days").collect()] == [(1, None, None)]
+    store.append(rates, days)
+    assert {r.year for r in spark.table("stage_rates").collect()} == {None, 2024}

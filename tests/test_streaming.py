@@ -15,10 +15,12 @@ from ratebook import schemas
 from ratebook.compare import diff
 from ratebook.operators import bulletins as B
 from ratebook.operators import weekly
+from ratebook.plans import merge
 from ratebook.plans.store import Store
 from ratebook.sources import tables
 from ratebook.streaming import ingest, jobs
 from tests.conftest import spark_rows
+from tests.helpers import assert_matches_sql
 
 
 def land_files(spark, tables_dir, landing, parts, only=None):
@@ -35,11 +37,6 @@ def land_files(spark, tables_dir, landing, parts, only=None):
         os.utime(path, (base + i, base + i))
 
 
-def batch_report(spark, tables_dir):
-    parsed = B.parse_bulletins(tables.bulletins(spark, tables_dir))
-    return ingest.file_statuses(parsed, tables.days(spark, tables_dir))
-
-
 def test_stream_equals_one_batch_across_restart(spark, small_dir):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     store = Store.fresh(spark, "test-stream", base_dir=small_dir)
@@ -47,9 +44,7 @@ def test_stream_equals_one_batch_across_restart(spark, small_dir):
     jobs.stream_ingest_into(store, landing, max_files_per_trigger=1)
     land_files(spark, small_dir, landing, 6, only={3, 4, 5})
     report = jobs.stream_ingest_into(store, landing, max_files_per_trigger=1)
-    expected = batch_report(spark, small_dir)
-    problem = diff(spark_rows(report), spark_rows(expected))
-    assert not problem, problem
+    assert_matches_sql(report, jobs.STREAM_INGEST_SQL, small_dir)
     loaded = report.where(F.col("status") == "loaded").count()
     assert store.days().count() == tables.days(spark, small_dir).count() + loaded
     assert store.model("core_days").count() == store.days().count()
@@ -89,17 +84,12 @@ def test_stream_weekly_mart_equals_rebuild(spark, small_dir):
 
 
 def test_registered_streams_match_sql(spark, small_dir):
-    from tests.helpers import assert_matches_sql
-
     assert_matches_sql(jobs.stream_ingest(spark, small_dir), jobs.STREAM_INGEST_SQL, small_dir)
     assert_matches_sql(jobs.stream_rejects(spark, small_dir), jobs.STREAM_REJECTS_SQL, small_dir)
     assert_matches_sql(jobs.stream_weekly_mart(spark, small_dir), jobs.STREAM_WEEKLY_MART_SQL, small_dir)
 
 
 def test_registered_merge_matches_sql(spark, odd_dir):
-    from ratebook.plans import merge
-    from tests.helpers import assert_matches_sql
-
     assert_matches_sql(merge.weekly_mart_merge(spark, odd_dir), merge.WEEKLY_MART_MERGE_SQL, odd_dir)
 
 
@@ -135,8 +125,33 @@ def test_a_stream_stopped_before_its_marker_or_its_refresh_catches_up(spark, mon
     assert store.days().count() == 1
 
 
-def test_a_batch_that_landed_before_earlier_ones_fails(spark):
+ORDERS = [[[0, 1, 2, 3, 4]], [[4], [3], [2], [1], [0]], [[1, 3], [2, 4], [0]]]
+
+
+@pytest.mark.parametrize("order", ORDERS, ids=str)
+def test_any_order_and_split_of_files_gives_one_result(spark, order):
+    """Files 0 and 1 arrive at the same time for one day, file 2 later; files 3 and 4 are for another day."""
     store = Store.fresh(spark, "test-order")
-    assert ingest.load_batch(store, landed(spark, 2, "2024-01-08", 5), 0, "ingest")
-    with pytest.raises(ingest.OutOfOrder):
-        ingest.load_batch(store, landed(spark, 1, "2024-01-08", 1), 1, "ingest")
+    files = [landed(spark, i, day, minute) for i, (day, minute) in enumerate([("2024-01-08", 5), ("2024-01-08", 5), ("2024-01-08", 7), ("2024-01-09", 9), ("2024-01-09", 1)])]
+    for batch_id, batch in enumerate(order):
+        rows = files[batch[0]]
+        for i in batch[1:]:
+            rows = rows.unionByName(files[i])
+        ingest.load_batch(store, rows, batch_id, "mart")
+        jobs.refresh_mart(store)
+    assert {r.file_id: (r.status, r.n_rates) for r in ingest.ingest_report(store, "mart").collect()} == {
+        0: ("loaded", 1), 1: ("duplicate", 0), 2: ("duplicate", 0), 3: ("duplicate", 0), 4: ("loaded", 1)
+    }
+    assert sorted((str(r.date_valid), str(r.exchange_rate_amount)) for r in store.rates().collect()) == [("2024-01-08", "0.500"), ("2024-01-09", "4.500")]
+    assert store.days().count() == 2
+    assert [str(r.exchange_rate_average_all_days) for r in merge.stored_mart(store).collect()] == ["2.500"]
+
+
+def test_a_day_stored_by_another_load_stays(spark):
+    store = Store.fresh(spark, "test-taken")
+    other = B.parse_bulletins(landed(spark, 9, "2024-01-08", 30))
+    store.append(B.rates_of(other), B.day_info_of(other))
+    for batch_id, file_id in enumerate([2, 1]):
+        assert ingest.load_batch(store, landed(spark, file_id, "2024-01-08", file_id), batch_id, "ingest") is None
+    assert {r.status for r in ingest.ingest_report(store).collect()} == {"duplicate"}
+    assert [str(r.exchange_rate_amount) for r in store.rates().collect()] == ["9.500"]
