@@ -82,53 +82,61 @@ def header_serial(line0: Column) -> Column:
     return F.when((value >= 0) & (value <= SMALLINT_MAX), value.cast("smallint"))
 
 
-def parse_rate(text: Column) -> Column:
-    """Decimal-comma text rounded half away from zero to 3 places, as DECIMAL(38,3); NULL if not a number.
-
-    Only the first four decimals decide the rounding, so the text is cut to
-    four decimals before an exact decimal cast.
-    """
-    pattern = r"^([+-]?)([0-9]*),?([0-9]*)$"
-    sign = F.regexp_extract(text, pattern, 1)
-    whole = F.regexp_extract(text, pattern, 2)
-    frac = F.regexp_extract(text, pattern, 3)
-    four = F.rpad(frac.substr(1, 4), 4, "0")
-    literal = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."), four)
-    return F.when(text.rlike(DECIMAL_COMMA_PATTERN), F.round(literal.try_cast("decimal(38,4)"), 3))
+def decimal_comma(text: Column) -> Column:
+    """Text of ``DECIMAL_COMMA_PATTERN`` as DECIMAL(38,3), rounded half away from zero; NULL if it has too many digits."""
+    return F.translate(text, ",", ".").try_cast("decimal(38,3)")
 
 
 # Record faults, by the order in which they are reported: 0 is a clean record.
 RECORD_FAULTS = ["field_count", "bad_number", "out_of_range", "too_long"]
 
 
-def parse_record(line: Column) -> Column:
-    """One record line as a struct: ``fault`` (0 when clean, else 1 + index in ``RECORD_FAULTS``) and typed fields."""
-    fields = F.split(line, r"\|", -1)
-    country, currency = F.get(fields, 0), F.get(fields, 1)
-    amount_text, code, rate_text = F.get(fields, 2), F.get(fields, 3), F.get(fields, 4)
-    amount_is_int = amount_text.rlike(INTEGER_PATTERN)
-    amount = F.when(amount_is_int, amount_text.try_cast("smallint"))
-    rate_is_number = rate_text.rlike(DECIMAL_COMMA_PATTERN)
-    rate = parse_rate(rate_text)
-    fault = (
-        F.when(F.size(fields) != 5, F.lit(1))
-        .when(~amount_is_int | ~rate_is_number, F.lit(2))
-        .when(amount.isNull() | rate.isNull() | (F.abs(rate) >= RATE_LIMIT), F.lit(3))
-        .when(
-            (F.length(country) > NAME_MAX_CHARS)
-            | (F.length(currency) > NAME_MAX_CHARS)
-            | (F.length(code) > CODE_CHARS),
-            F.lit(4),
-        )
-        .otherwise(F.lit(0))
+def parse_records(lines: Column) -> Column:
+    """Record lines as structs: ``fault`` (0 when clean, else 1 + index in ``RECORD_FAULTS``) and typed fields.
+
+    Spark works out such functions expression by expression, once for every use. So each step here has an array of its
+    own, and the next one only refers to what it holds.
+    """
+    fields = F.transform(lines, lambda line: F.split(line, r"\|", -1))
+    texts = F.transform(
+        fields,
+        lambda f: F.struct(
+            (F.size(f) == 5).alias("complete"),
+            F.get(f, 0).alias("country"),
+            F.get(f, 1).alias("currency"),
+            F.when(F.get(f, 2).rlike(INTEGER_PATTERN), F.get(f, 2)).alias("amount"),
+            F.get(f, 3).alias("code"),
+            F.when(F.get(f, 4).rlike(DECIMAL_COMMA_PATTERN), F.get(f, 4)).alias("rate"),
+        ),
+    )
+    typed = F.transform(
+        texts,
+        lambda t: F.struct(
+            t["complete"].alias("complete"),
+            (t["amount"].isNotNull() & t["rate"].isNotNull()).alias("numeric"),
+            t["country"].alias("country"),
+            t["currency"].alias("currency"),
+            t["amount"].try_cast("smallint").alias("amount"),
+            t["code"].alias("code"),
+            decimal_comma(t["rate"]).alias("rate"),
+        ),
     )
-    return F.struct(
-        fault.alias("fault"),
-        country.alias("country_name"),
-        currency.alias("currency_name"),
-        amount.alias("currency_ammount"),
-        F.rpad(code, CODE_CHARS, " ").alias("currency_code"),
-        F.when(F.abs(rate) < RATE_LIMIT, rate.cast("decimal(7,3)")).alias("exchange_rate_amount"),
+    too_long = lambda t: (F.length(t["country"]) > NAME_MAX_CHARS) | (F.length(t["currency"]) > NAME_MAX_CHARS) | (F.length(t["code"]) > CODE_CHARS)
+    return F.transform(
+        typed,
+        lambda t: F.struct(
+            F.when(~t["complete"], F.lit(1))
+            .when(~t["numeric"], F.lit(2))
+            .when(t["amount"].isNull() | t["rate"].isNull() | (F.abs(t["rate"]) >= RATE_LIMIT), F.lit(3))
+            .when(too_long(t), F.lit(4))
+            .otherwise(F.lit(0))
+            .alias("fault"),
+            t["country"].alias("country_name"),
+            t["currency"].alias("currency_name"),
+            t["amount"].alias("currency_ammount"),
+            F.rpad(t["code"], CODE_CHARS, " ").alias("currency_code"),
+            t["rate"].try_cast("decimal(7,3)").alias("exchange_rate_amount"),
+        ),
     )
 
 
@@ -174,7 +182,7 @@ def parse_bulletins(bulletins: DataFrame) -> DataFrame:
         "*",
         F.element_at(F.col("_lines"), 1).alias("_line0"),
         F.get(F.col("_lines"), 1).alias("_line1"),
-        F.transform(record_lines(F.col("_lines")), parse_record).alias("records"),
+        parse_records(record_lines(F.col("_lines"))).alias("records"),
     ).select(
         "*",
         header_date(F.col("_line0")).alias("_hdate"),

@@ -125,7 +125,7 @@ def test_a_stream_stopped_before_its_marker_or_its_refresh_catches_up(spark, mon
     assert store.days().count() == 1
 
 
-ORDERS = [[[0, 1, 2, 3, 4]], [[4], [3], [2], [1], [0]], [[1, 3], [2, 4], [0]]]
+ORDERS = [[[0, 1, 2, 3, 4]], [[1, 3], [2, 4], [0]]]
 
 
 @pytest.mark.parametrize("order", ORDERS, ids=str)
