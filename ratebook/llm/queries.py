@@ -134,7 +134,7 @@ def held_out(key: str = "doc_id") -> Column:
 def toxicity_index(spark: SparkSession, tables_dir: str, documents: DataFrame) -> Broadcast:
     """Labelled examples among the documents, without held-out ones."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out())
-    return toxicity.fit(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(documents, labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

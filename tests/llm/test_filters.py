@@ -17,40 +17,45 @@ def labelled(spark, n=80):
     return spark.createDataFrame([*rows, (n, None, 0), (n + 1, "", None)], "doc_id long, text string, toxic int")
 
 
+def fitted(rows):
+    """An index of one table that holds texts and labels."""
+    return toxicity.fit(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+
+
 def test_unseen_toxic_texts_score_high(spark):
-    index = toxicity.fit(labelled(spark))
+    index = fitted(labelled(spark))
     texts = [*ODD_TEXTS, prose(500, 90), prose(501, 90) + " grumbelx and wurzty"]
     scores = [r.s.score for r in frame(spark, texts).select("doc_id", toxicity.judgement(F.col("text"), index).alias("s")).orderBy("doc_id").collect()]
     assert scores[-1] > 0.5 and max(scores[:-1]) < 0.2 and min(scores) >= 0
 
 
-def test_nearest_examples_are_exact(spark, monkeypatch):
-    # So few dense terms that both ways of multiplying take part.
-    monkeypatch.setattr(toxicity, "DENSE", 20)
-    rows = labelled(spark)
-    index = toxicity.fit(rows).value
-    assert len(index.dense) == 20 < len(index.idf)
+@pytest.mark.parametrize("first", [toxicity.FIRST, 1])
+def test_nearest_examples_are_exact(spark, monkeypatch, first):
+    monkeypatch.setattr(toxicity, "FIRST", first)
+    rows = labelled(spark, 400)
+    index = fitted(rows).value
     examples = {r.doc_id: index.vector(r.text or "") for r in rows.where("toxic is not null").collect()}
-    texts = [prose(500, 90), prose(4, 40) + " grumbela unheardof", "unheardof", ""]
-    for text, found in zip(texts, index.likeness([index.vector(t) for t in texts]), strict=True):
+    texts = [prose(500, 90), prose(4, 40) + " grumbela unheardof", prose(7, 3), "unheardof", ""]
+    for text in texts:
         own = dict(zip(*(x.tolist() for x in index.vector(text)), strict=True))
-        cosines = [sum(w * own.get(t, 0) for t, w in zip(*(x.tolist() for x in examples[key]), strict=True)) for key in index.keys]
-        assert found.tolist() == pytest.approx(cosines, abs=2e-5)
-        best = sorted(range(len(cosines)), key=lambda i: -cosines[i])[:3]
-        expected = [index.keys[i] for i in best if cosines[i] > 0]
-        assert [e["key"] for e in index.judge([text])[0]["evidence"]] == expected
+        cosines = {k: round(sum(w * own.get(t, 0) for t, w in zip(*(x.tolist() for x in v), strict=True)), 5) for k, v in examples.items()}
+        expected = sorted((k for k in cosines if cosines[k] > 0), key=lambda k: (-cosines[k], k))[: toxicity.NEAREST]
+        near, likeness = index.nearest(index.vector(text))
+        # Cosines that differ in the last place only may change places.
+        assert likeness.tolist() == pytest.approx([cosines[k] for k in expected], abs=2e-5)
+        assert [cosines[k] for k in index.keys[near].tolist()] == pytest.approx(likeness.tolist(), abs=2e-5)
 
 
 def test_copies_of_toxic_examples_without_telling_words_find_them(spark):
     rows = [(i, prose(i, 80), int(i % 4 == 0)) for i in range(80)]
-    index = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).value
+    index = fitted(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).value
     judged = index.judge([text for _, text, _ in rows])
     assert [j["evidence"][0]["key"] for j in judged] == [key for key, _, _ in rows]
     assert all((j["score"] >= queries.TOXIC_FROM) == toxic for j, (_, _, toxic) in zip(judged, rows, strict=True))
 
 
 def test_without_labels_nothing_is_toxic(spark):
-    index = toxicity.fit(labelled(spark).where("toxic = 0"))
+    index = fitted(labelled(spark).where("toxic = 0"))
     assert frame(spark, ODD_TEXTS).select(toxicity.judgement(F.col("text"), index)["score"].alias("s")).where("s > 0").count() == 0
 
 
