@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 from ratebook.llm.batches import text_slices
 
 
+#: Words of so many letters may have wrong ones.
+LONG_WORD = 5
+
+
 class Notice(NamedTuple):
-    """A phrase in lower-case words, the license it names, and how many letters may be wrong."""
+    """A phrase in lower-case words, the license it names, and how many letters may be wrong in its words of five letters or more."""
 
     phrase: str
     label: str
@@ -50,6 +55,12 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 FOUND = pa.list_(pa.struct([("phrase", pa.string()), ("label", pa.string()), ("first_word", pa.int64()), ("errors", pa.int32())]))
 
 
+def _with_errors(notice: Notice) -> str:
+    """A pattern for the phrase in which neighbouring long words share the errors, and short words, too easily other ones, have none."""
+    runs = [(exact, " ".join(words)) for exact, words in groupby(notice.phrase.split(), lambda w: len(w) < LONG_WORD)]
+    return " ".join(run if exact else f"(?:{run}){{e<={notice.errors}}}" for exact, run in runs)
+
+
 class NoticeFinder:
     """Seeds and error-bounded patterns of a list of notices."""
 
@@ -57,7 +68,7 @@ class NoticeFinder:
         self.seeds: dict[bytes, list[tuple[Notice, regex.Pattern, int]]] = defaultdict(list)
         for notice in notices:
             phrase = f" {notice.phrase} ".encode()
-            pattern = regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(phrase[1:-1], literal_spaces=True), notice.errors))
+            pattern = regex.compile(rb"(?b)(?<= )%s(?= )" % _with_errors(notice).encode())
             pieces = notice.errors + 1
             cuts = [len(phrase) * i // pieces for i in range(pieces + 1)]
             if not notice.errors:
@@ -79,7 +90,7 @@ class NoticeFinder:
                     start = at - offset
                     # One more byte on either side shows that the match ends with a word.
                     region = max(0, start - notice.errors), start + len(notice.phrase) + 2 + notice.errors
-                    if m := pattern.search(joined, *region):
+                    if (m := pattern.search(joined, *region)) and sum(m.fuzzy_counts) <= notice.errors:
                         key = notice, m.start()
                         found[key] = min(sum(m.fuzzy_counts), found.get(key, notice.errors))
                 at = joined.find(seed, at + 1)
