@@ -29,8 +29,9 @@ def test_unseen_toxic_texts_score_high(spark):
     assert scores[-1] > 0.5 and max(scores[:-1]) < 0.2 and min(scores) >= 0
 
 
-@pytest.mark.parametrize("first", [toxicity.FIRST, 1])
-def test_nearest_examples_are_exact(spark, monkeypatch, first):
+@pytest.mark.parametrize(("block", "first"), [(toxicity.BLOCK, toxicity.FIRST), (16, 1)])
+def test_nearest_examples_are_exact(spark, monkeypatch, block, first):
+    monkeypatch.setattr(toxicity, "BLOCK", block)
     monkeypatch.setattr(toxicity, "FIRST", first)
     rows = labelled(spark, 400)
     index = fitted(rows).value
