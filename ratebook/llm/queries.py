@@ -69,18 +69,25 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document its fingerprint still shows after the second half is replaced by the next document."""
+    # Fingerprints are far shorter than texts, so the next document's is fetched along with its text.
     documents = _documents(spark, tables_dir).withColumn("text", F.coalesce("text", F.lit("")))
+    documents = documents.withColumn("fingerprint", chunks.fingerprint(F.col("text")))
     dealt, window, kept = neighbours.in_falling_order(documents, "doc_id", tie="text")
+    following = {f"next_{c}": F.lead(c).over(window) for c in ("text", "fingerprint")}
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    done = dealt.withColumn("next_text", F.lead("text").over(window)).withColumn("edited", edited)
-    # The next document's fingerprint is worked out again: fetching it would deal all texts out a second time.
-    prints = {"fingerprint": "text", "edited_fingerprint": "edited", "next_fingerprint": "next_text"}
-    done = done.where(kept).withColumns({name: chunks.fingerprint(F.col(text)) for name, text in prints.items()})
-    return done.select(
+    done = dealt.withColumns(following).where(kept).select(
         "doc_id",
         n.cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
+        F.sha2(edited, 256).alias("edited_sha256"),
+        "fingerprint",
+        chunks.fingerprint(edited).alias("edited_fingerprint"),
+        "next_fingerprint",
+    )
+    return done.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
         "fingerprint",
         "edited_fingerprint",
         chunks.contained(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
