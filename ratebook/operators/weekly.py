@@ -103,24 +103,41 @@ def week_key(mode: str) -> Column:
 GROUP_COLUMNS = ["source_id", "week_key", "country_name", "currency_name", "currency_code"]
 
 
-def aggregate_weeks(pairs: DataFrame, mode: str = "calendar") -> DataFrame:
-    """Both weekly averages over already anchored pairs (see ``anchored_pairs``).
-
-    The result has the weekly columns in order, preceded by nothing; the week
-    key itself is not output, only the first and last dates present.
-    """
+#: What a group's averages come from. Sums of different days of a group add up.
+ADDED_UP = {
+    "start_date": F.min,
+    "end_date": F.max,
+    "currency_ammount": F.max,
+    "total": F.sum,
+    "n_rates": F.sum,
+    "working_total": F.sum,
+    "n_working": F.sum,
+}
+
+
+def week_sums(pairs: DataFrame, mode: str = "calendar") -> DataFrame:
+    """Dates, unit, and the sums (in thousandths) and counts of all and of working days' rates for each week group."""
     working = F.col("working_day")
     milli = thousandths(F.col("exchange_rate_amount"))
-    grouped = pairs.withColumn("week_key", week_key(mode)).groupBy(*GROUP_COLUMNS).agg(
+    return pairs.withColumn("week_key", week_key(mode)).groupBy(*GROUP_COLUMNS).agg(
         F.min("date_valid").alias("start_date"),
         F.max("date_valid").alias("end_date"),
         F.max("currency_ammount").alias("currency_ammount"),
-        F.sum(milli).alias("_s_all"),
-        F.count(F.lit(1)).alias("_n_all"),
-        F.sum(F.when(working, milli).otherwise(F.lit(0))).alias("_s_work"),
-        F.count_if(working).alias("_n_work"),
+        F.sum(milli).alias("total"),
+        F.count(F.lit(1)).alias("n_rates"),
+        F.sum(F.when(working, milli).otherwise(F.lit(0))).alias("working_total"),
+        F.count_if(working).alias("n_working"),
     )
-    return grouped.select(
+
+
+def add_up(sums: DataFrame) -> DataFrame:
+    """One row for each week group out of several ``week_sums`` over different days."""
+    return sums.groupBy(*GROUP_COLUMNS).agg(*[f(c).alias(c) for c, f in ADDED_UP.items()])
+
+
+def averages(sums: DataFrame) -> DataFrame:
+    """The weekly columns in order; the week key is not among them, only the first and last dates present."""
+    return sums.select(
         "source_id",
         "start_date",
         "end_date",
@@ -128,11 +145,16 @@ def aggregate_weeks(pairs: DataFrame, mode: str = "calendar") -> DataFrame:
         "currency_name",
         "currency_ammount",
         "currency_code",
-        rounded_mean(F.col("_s_all"), F.col("_n_all")).alias("exchange_rate_average_all_days"),
-        rounded_mean(F.col("_s_work"), F.col("_n_work")).alias("exchange_rate_average_working_days"),
+        rounded_mean(F.col("total"), F.col("n_rates")).alias("exchange_rate_average_all_days"),
+        rounded_mean(F.col("working_total"), F.col("n_working")).alias("exchange_rate_average_working_days"),
     )
 
 
+def aggregate_weeks(pairs: DataFrame, mode: str = "calendar") -> DataFrame:
+    """Both weekly averages over already anchored pairs (see ``anchored_pairs``)."""
+    return averages(week_sums(pairs, mode))
+
+
 def weekly_rates(rates: DataFrame, days: DataFrame, mode: str = "calendar") -> DataFrame:
     """Weekly core table: both averages per publisher, week, names and code."""
     return aggregate_weeks(anchored_pairs(rates, days), mode)

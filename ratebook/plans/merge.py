@@ -1,10 +1,10 @@
-"""Incremental maintenance of the weekly mart: recompute only the week groups new days touch.
+"""Incremental maintenance of the weekly mart: only the week groups that changed days touch are worked on.
 
-A new day changes the groups of its publisher's calendar week. If it is an
-earlier Monday than the publisher's first loaded Monday, the anchor moves and
-every group of that publisher is recomputed. All other mart rows are carried
-over unchanged, so the result equals a full rebuild while the aggregation
-only runs over the touched groups. The mart is stored by month, and only the
+The mart is stored as the sums and counts that its averages come from. Those of
+a newly stored day are added to its week's, so the week's other rates are not
+read again. A day whose rates were replaced has its week summed up anew. If a
+publisher's first loaded Monday moves, all its groups are. All other rows stay,
+so the result equals a full rebuild. The mart is stored by month, and only the
 files of months with a touched group are written again.
 """
 
@@ -36,44 +36,58 @@ def touched_weeks(days: DataFrame) -> DataFrame:
     return days.select("source_id", week_start(F.col("date_valid")).alias("week")).distinct()
 
 
-def mart_of_weeks(rates: DataFrame, days: DataFrame, weeks: DataFrame, moved: DataFrame) -> DataFrame:
-    """The mart's rows of the given weeks and of all weeks of the ``moved`` publishers.
+def sums_of(rates: DataFrame, days: DataFrame, due: DataFrame, key: str, moved: DataFrame) -> DataFrame:
+    """Week sums over the days whose ``key`` (``week`` or ``date_valid``) is ``due``, and all days of the ``moved`` publishers.
 
-    The day table is cut down first, so that only rates of these weeks are aggregated.
+    The day table is cut down first, so that only rates of these days are read into the sums.
     """
     dated = weekly.anchored_days(days).withColumn("week", week_start(F.col("date_valid")))
-    dated = dated.join(weeks.withColumn("_due", F.lit(True)), ["source_id", "week"], "left")
+    dated = dated.join(due.select("source_id", key).distinct().withColumn("_due", F.lit(True)), ["source_id", key], "left")
     dated = dated.join(moved.withColumn("_moved", F.lit(True)), "source_id", "left")
-    due = dated.where(F.col("_due") | F.col("_moved")).drop("week", "_due", "_moved")
-    return weekly.to_mart(weekly.aggregate_weeks(weekly.join_day_facts(rates, due)))
+    chosen = dated.where(F.col("_due") | F.col("_moved")).drop("week", "_due", "_moved")
+    return weekly.week_sums(weekly.join_day_facts(rates, chosen))
+
+
+def mart_of_weeks(rates: DataFrame, days: DataFrame, weeks: DataFrame, moved: DataFrame) -> DataFrame:
+    """The mart's rows of the given weeks and of all weeks of the ``moved`` publishers."""
+    return weekly.to_mart(weekly.averages(sums_of(rates, days, weeks, "week", moved)))
 
 
-def by_month(mart: DataFrame) -> DataFrame:
-    """Mart rows with the column that they are stored by, the month of their week's Monday as a number like 202401."""
-    monday = week_start(F.col("start_date"))
-    return mart.select(*schemas.WEEKLY_MART_COLUMNS, (F.year(monday) * 100 + F.month(monday)).alias("month"))
+def by_month(sums: DataFrame) -> DataFrame:
+    """Week sums with the column that they are stored by, the month of their week's Monday as a number like 202401."""
+    monday = F.col("week_key")
+    return sums.withColumn("month", F.year(monday) * 100 + F.month(monday)).select(*schemas.STORED_MART.fieldNames())
 
 
 def build_mart(store: Store) -> None:
     """Write the weekly mart anew from the stored tables."""
-    store.write_models({"weekly_mart": by_month(weekly.weekly_mart(store.rates(), store.days()))}, partition="month")
+    sums = weekly.week_sums(weekly.anchored_pairs(store.rates(), store.days()))
+    store.write_models({"weekly_mart": by_month(sums)}, partition="month")
 
 
 def stored_mart(store: Store) -> DataFrame:
-    return store.model("weekly_mart", schemas.STORED_MART).select(*schemas.WEEKLY_MART_COLUMNS)
+    return weekly.to_mart(weekly.averages(store.model("weekly_mart", schemas.STORED_MART)))
 
 
-def merge_weeks(store: Store, changed_days: DataFrame, moved: DataFrame) -> None:
+def merge_weeks(store: Store, changed_days: DataFrame, moved: DataFrame, only_new: bool = False) -> None:
     """Bring the stored mart up to date after ``changed_days`` were stored and the first Monday of ``moved`` publishers changed.
 
-    Touched groups are recomputed. Months without any keep their files.
+    ``only_new`` tells that none of these days was stored before; their sums are then added to those of their weeks. Else
+    touched weeks are summed up anew. Months without any keep their files.
     """
     weeks, spark = touched_weeks(changed_days), store.spark
+    old = store.model("weekly_mart", schemas.STORED_MART).withColumn("week", F.col("week_key"))
+    touched = old.join(weeks, ["source_id", "week"], "left_semi")
+    if only_new:
+        new_sums = sums_of(store.rates(), store.days(), changed_days, "date_valid", moved)
+        before = touched.join(moved, "source_id", "left_anti").select(*new_sums.columns)
+        sums = weekly.add_up(before.unionByName(new_sums))
+    else:
+        sums = sums_of(store.rates(), store.days(), weeks, "week", moved)
     path = store.scratch("weeks")
-    by_month(mart_of_weeks(store.rates(), store.days(), weeks, moved)).write.parquet(path)
+    by_month(sums).write.parquet(path)
     recomputed = spark.read.schema(schemas.STORED_MART).parquet(path)
-    old = store.model("weekly_mart", schemas.STORED_MART).withColumn("week", week_start(F.col("start_date")))
-    due = old.join(weeks, ["source_id", "week"], "left_semi").select("month").union(old.join(moved, "source_id", "left_semi").select("month"))
+    due = touched.select("month").union(old.join(moved, "source_id", "left_semi").select("month"))
     # At most one value for each month of the calendar.
     months = lambda rows: {r.month for r in rows.select("month").distinct().collect()}
     new, gone = months(recomputed), months(due)
@@ -96,7 +110,7 @@ def merge_new_days(store: Store, bulletins: DataFrame) -> DataFrame:
     """Load every landed day absent from the store and merge it into the stored mart; returns the mart."""
     old_days = store.days()
     added = load_missing_days(store, bulletins).where(F.col("status") == "loaded").select(*DAY_KEY)
-    merge_weeks(store, added, moved_anchors(old_days, store.days()))
+    merge_weeks(store, added, moved_anchors(old_days, store.days()), only_new=True)
     return stored_mart(store)
 
 

@@ -84,9 +84,15 @@ WEEKLY = T.StructType(
     ]
 )
 
-#: The weekly mart as it is stored, by the month of each week's Monday.
+#: The weekly mart as it is stored: what the averages come from, by the month of each week's Monday (``week_key``).
 STORED_MART = T.StructType(
-    [WEEKLY["source_id"], T.StructField("week_desc", T.StringType()), *WEEKLY.fields[1:], T.StructField("month", T.IntegerType())]
+    [
+        WEEKLY["source_id"],
+        T.StructField("week_key", T.DateType()),
+        *[WEEKLY[c] for c in ("country_name", "currency_name", "currency_code", "start_date", "end_date", "currency_ammount")],
+        *[T.StructField(c, T.LongType()) for c in ("total", "n_rates", "working_total", "n_working")],
+        T.StructField("month", T.IntegerType()),
+    ]
 )
 
 TABLES = {

@@ -35,7 +35,8 @@ def refresh_mart(store: Store) -> None:
     this stream has changed the tables.
     """
     included = store.included_commit()
-    others = store.loads_since(included or "").where(~F.coalesce(F.startswith("source", F.lit("mart-")), F.lit(False)))
+    loads = store.loads_since(included or "")
+    others = loads.where(~F.coalesce(F.startswith("source", F.lit("mart-")), F.lit(False)))
     if not included or not others.isEmpty():
         merge.build_mart(store)
         return
@@ -43,7 +44,7 @@ def refresh_mart(store: Store) -> None:
     days = store.days()
     # Without the changed days these are the previous ones, but for days whose file was replaced; those had the same date.
     before = days.join(changed, ["source_id", "date_valid"], "left_anti")
-    merge.merge_weeks(store, changed, merge.moved_anchors(before, days))
+    merge.merge_weeks(store, changed, merge.moved_anchors(before, days), only_new=loads.where("kind = 'replace'").isEmpty())
 
 
 def stream_weekly_mart_into(store: Store, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:

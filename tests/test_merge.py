@@ -55,6 +55,19 @@ def test_months_without_a_new_day_keep_their_files(spark):
     assert store.included_commit() == store.last_commit()
 
 
+def test_a_new_day_is_added_without_reading_its_week_again(spark):
+    store = Store.fresh(spark, "test-added")
+    store.append(*stored(spark, "2024-01-01", "2024-01-02"))
+    merge.build_mart(store)
+    # The week's old rates change unseen: the mart keeps their sums and adds those of the new day.
+    old_days, added = store.days(), stored(spark, "2024-01-06")
+    rates, days = stored(spark, "2024-01-01", "2024-01-02", "2024-01-06")
+    store.append(rates.withColumn("exchange_rate_amount", rates.exchange_rate_amount * 3).to(schemas.RATES), days, kind="replace")
+    merge.merge_weeks(store, added[1], merge.moved_anchors(old_days, store.days()), only_new=True)
+    # (1 + 2 + 3 * 6) / 3
+    assert [(str(r.end_date), str(r.exchange_rate_average_all_days)) for r in merge.stored_mart(store).collect()] == [("2024-01-06", "7.000")]
+
+
 def test_a_month_that_loses_its_weeks_is_gone(spark):
     store = Store.fresh(spark, "test-gone")
     store.append(*stored(spark, "2023-11-06", "2024-01-01"))
