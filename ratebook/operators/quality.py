@@ -7,10 +7,11 @@ hot keys (a repeated key shuffles one partial count per map task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.calendar import is_working_day, week_day
+from ratebook.functions.numbers import thousandths
 
 
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,6 +75,36 @@ def check_days_calendar(days: DataFrame) -> DataFrame:
     )
 
 
+def suspect_rates(rates: DataFrame, days: int = 7, percent: int = 10) -> DataFrame:
+    """Rates more than ``percent`` above or below the usual price of their currency around their day, with ``usual_rate``.
+
+    The usual price of one unit is the median (of two middle values, the lower) of the same publisher's rates of that code
+    up to ``days`` before and after, without the day itself; repeated rows count each time. Rows without a date or code or
+    with an amount of 0 take no part. Rates are compared as whole thousandths, so that a difference of exactly
+    ``percent`` is not suspect.
+
+    A window holds the rows of one publisher and code, which the calendar bounds.
+    """
+    known = rates.where(F.col("date_valid").isNotNull() & F.col("currency_code").isNotNull() & (F.col("currency_ammount") != 0))
+    units = F.abs(F.col("currency_ammount").cast("long"))
+    milli = thousandths(F.col("exchange_rate_amount")) * F.signum("currency_ammount").cast("long")
+    known = known.withColumns({"day": F.unix_date("date_valid"), "units": units, "milli": milli})
+    around = Window.partitionBy("source_id", "currency_code").orderBy("day").rangeBetween(-days, days)
+    quotes = F.collect_list(F.struct((F.col("milli") / F.col("units")).alias("price"), "milli", "units", "day")).over(around)
+    near = known.withColumn("quotes", quotes).withColumn("near", F.array_sort(F.filter("quotes", lambda x: x["day"] != F.col("day"))))
+    judged = near.withColumn("usual", F.get("near", F.floor((F.size("near") - 1) / 2).cast("int")))
+    mine, usual = F.col("milli") * F.col("usual.units"), F.col("usual.milli") * F.col("units")
+    suspect = (100 * mine > (100 + percent) * usual) | ((100 + percent) * mine < 100 * usual)
+    return judged.where(suspect).select(
+        "source_id",
+        "date_valid",
+        "currency_code",
+        "currency_ammount",
+        "exchange_rate_amount",
+        (F.col("usual.price") / 1000 * F.col("currency_ammount")).alias("usual_rate"),
+    )
+
+
 def run_data_tests(rates: DataFrame, days: DataFrame) -> DataFrame:
     """The four key checks as counts: ``(check_name, failures, passed)``."""
     parts = [

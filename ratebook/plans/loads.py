@@ -15,6 +15,7 @@ writes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,19 @@ def load_days(
     return load_requested(store, requested_days(sources, dates), bulletins, replace=replace)
 
 
-def load_requested(store: Store, requested: DataFrame, bulletins: DataFrame, *, replace: bool = False) -> DataFrame:
-    """``load_days`` for the publishers and dates in ``requested``."""
+def load_requested(
+    store: Store,
+    requested: DataFrame,
+    bulletins: DataFrame,
+    *,
+    replace: bool = False,
+    source: str | None = None,
+    summaries: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+) -> DataFrame:
+    """``load_days`` for the publishers and dates in ``requested``.
+
+    The load is marked with its ``source``. What ``summaries`` make of the report is stored with it, as one unit.
+    """
     spark = store.spark
     candidates = bulletins.join(requested, DAY_KEY, "left_semi")
     parsed = B.parse_bulletins(candidates).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
@@ -71,7 +83,8 @@ def load_requested(store: Store, requested: DataFrame, bulletins: DataFrame, *,
         report.write.parquet(report_path)
         report = spark.read.parquet(report_path)
         rates, days = L.loaded_rows(parsed, report)
-        store.append(rates, days, kind="replace" if replace else "append")
+        extras = {name: summary(report) for name, summary in (summaries or {}).items()}
+        store.append(rates, days, "replace" if replace else "append", source, extras)
     finally:
         parsed.unpersist()
     return report.select(*REPORT_COLUMNS)

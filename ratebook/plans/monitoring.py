@@ -34,6 +34,11 @@ def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.run_data_tests(tables.rates(spark, tables_dir), tables.days(spark, tables_dir))
 
 
+def suspect_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rates that are probably misprints."""
+    return quality.suspect_rates(tables.rates(spark, tables_dir))
+
+
 def orphan_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.orphan_rates(tables.rates(spark, tables_dir), tables.days(spark, tables_dir))
 
@@ -73,6 +78,23 @@ def latest_rates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return reports.latest_rates(tables.rates(spark, tables_dir), tables.days(spark, tables_dir), bound)
 
 
+SUSPECT_RATES_SQL = """WITH priced AS (
+    SELECT *, exchange_rate_amount::DOUBLE * 1000 / currency_ammount AS price FROM fx_rates
+    WHERE date_valid IS NOT NULL AND currency_code IS NOT NULL AND currency_ammount <> 0
+), near AS (
+    SELECT *, list_sort(list(struct_pack(price := price, rate := exchange_rate_amount, units := currency_ammount)) OVER (
+        PARTITION BY source_id, currency_code ORDER BY date_valid
+        RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY FOLLOWING EXCLUDE GROUP)) AS quotes
+    FROM priced
+), usual AS (
+    SELECT *, unnest(quotes[(len(quotes) + 1) // 2]) FROM (SELECT * EXCLUDE (price) FROM near)
+), judged AS (
+    SELECT *, CAST(exchange_rate_amount * 1000 AS BIGINT) * units AS mine, CAST(rate * 1000 AS BIGINT) * currency_ammount AS theirs
+    FROM usual
+)
+SELECT source_id, date_valid, currency_code, currency_ammount, exchange_rate_amount,
+    price / 1000 * currency_ammount AS usual_rate
+FROM judged WHERE 10 * mine > 11 * theirs OR 11 * mine < 10 * theirs"""
 CHECK_DAYS_UNIQUE_SQL = """SELECT source_id, date_valid, count(*) AS n_records FROM fx_days
 WHERE date_valid IS NOT NULL GROUP BY source_id, date_valid HAVING count(*) > 1"""
 CHECK_DAYS_NOT_NULL_SQL = "SELECT * FROM fx_days WHERE date_valid IS NULL"

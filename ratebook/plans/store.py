@@ -101,6 +101,10 @@ class Store:
         """Whether a stream batch has been loaded."""
         return not self._markers().where(F.col("source") == source).isEmpty()
 
+    def last_from(self, source: str) -> str:
+        """The latest marker of ``source``; empty if it has none."""
+        return self._markers().where(F.col("source") == source).agg(F.max("seq")).first()[0] or ""
+
     def last_commit(self) -> str:
         """The latest marker that changed the tables; empty if none did."""
         changes = self._markers().where(F.col("kind").isin("append", "replace"))
@@ -117,12 +121,12 @@ class Store:
             if self._markers().isEmpty():
                 self._declare("note")
 
-    def _declare(self, kind: str) -> str:
+    def _declare(self, kind: str, source: str | None = None) -> str:
         """Commit a load of no rows, with files that hold the declared columns."""
         load_id = new_id()
         for name, schema in SCHEMAS.items():
             self.spark.createDataFrame([], schema).write.parquet(f"{self.root}/{name}/load={load_id}/{NO_YEAR}")
-        self._commit(load_id, kind)
+        self._commit(load_id, kind, source=source)
         return load_id
 
     def table_sql(self, table: str, until: str | None = None) -> str:
@@ -156,9 +160,13 @@ WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
         return self._now("days")
 
     # ----- writers ----------------------------------------------------
-    def reset(self) -> str:
+    def reset(self, source: str | None = None) -> str:
         """Replace both tables with empty ones of the declared schema; returns the load id."""
-        return self._declare("replace")
+        return self._declare("replace", source)
+
+    def note(self, source: str) -> None:
+        """Record that ``source`` has come to its end. The tables stay as they are."""
+        self._commit(new_id(), "note", source=source)
 
     def append(
         self,

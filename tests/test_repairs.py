@@ -114,7 +114,7 @@ def test_daily_run_loads_what_it_fetched(spark):
     urls = spark.createDataFrame([(1, day(n), url) for n, url in answers.items()], "source_id long, date_valid date, url string")
     expected = [(1, day(n), s, int(s == "loaded")) for n, s in zip(answers, ("duplicate", "loaded", "fetch_failed", "empty", "invalid"), strict=True)]
     assert not diff(spark_rows(loads.run_fetch_and_load(store, urls)), expected)
-    assert not diff(spark_rows(spark.table("stage_rates")), [rate(2), rate(3, price="25.500")])
+    assert not diff(spark_rows(spark.table("stage_rates").drop("year")), [rate(2), rate(3, price="25.500")])
     assert loads.run_fetch_and_load(store, urls).where("status = 'loaded'").isEmpty()
 
 
