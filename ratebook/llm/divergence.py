@@ -176,6 +176,8 @@ def audit_sources(documents: DataFrame, least_documents: int = 3) -> Audit:
     """
     read = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counted = read.mapInArrow(_count_terms, "lang string, source string, term string, count long, documents long")
+    # Tasks have added up their own counts, so that doing it again before rows are dealt out would not make them fewer.
+    counted = counted.repartition("lang", "source", "term")
     counts = written(counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")), "terms")
     found = counts.where("term <> ''")
     kept = found.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("held"))
@@ -184,7 +186,8 @@ def audit_sources(documents: DataFrame, least_documents: int = 3) -> Audit:
     buckets = -(-(langs.agg(F.max("size")).first()[0] or 1) // BUCKET_TERMS)
     bucket = Window.partitionBy("lang", "bucket")
     kept = kept.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)).cast("int"))
-    kept = kept.withColumn("id", (F.row_number().over(bucket.orderBy("term")) - 1).cast("int")).withColumn("n_terms", F.count("*").over(bucket))
+    bucket_sizes = kept.groupBy("lang", "bucket").agg(F.count("*").alias("n_terms"))
+    kept = kept.withColumn("id", (F.row_number().over(bucket.orderBy("term")) - 1).cast("int"))
     used = written(found.drop("documents").join(kept, ["lang", "term"]), "used-terms")
 
     # Every source has a row in every bucket, since the terms that it lacks are priced too.
@@ -193,9 +196,9 @@ def audit_sources(documents: DataFrame, least_documents: int = 3) -> Audit:
     groups = groups.join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.withColumn("total", F.coalesce("own", F.lit(0)) + F.coalesce("size", F.lit(0)))
     blocks = groups.groupBy("lang").agg(F.ceil(F.count("*") / BLOCK_SOURCES).cast("int").alias("blocks"))
-    groups = groups.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("source"), F.col("blocks")).cast("int"))
+    groups = written(groups.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("source"), F.col("blocks")).cast("int")), "groups")
     cells = groups.select("lang", "source", "total", "block", "blocks", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
-    cells = cells.join(used.select("lang", "bucket", "n_terms").distinct(), ["lang", "bucket"], "left").fillna(0, ["n_terms"])
+    cells = cells.join(bucket_sizes, ["lang", "bucket"], "left").fillna(0, ["n_terms"])
     arrays = used.groupBy("lang", "source", "bucket").agg(F.sort_array(F.collect_list(F.struct("id", "count"))).alias("terms"))
     cells = cells.join(arrays, ["lang", "source", "bucket"], "left").select(
         "lang",
