@@ -160,3 +160,26 @@ def test_unwanted_words_count_in_the_registered_domain(spark):
     rows = urls.judge_urls(pages, [urls.Rule("org", "/fr/", True)]).orderBy("page_id").collect()
     assert {r.verdict for r in rows[160:220]} == {"block"}
     assert rows[-2].verdict == "block" and rows[-2].lean < rows[-1].lean
+
+
+def test_benchmark_copies_equal_a_comparison_of_all_pairs(spark):
+    # Every third text holds an item with some of its words changed; keys and rows repeat, and one item stands twice.
+    items = [(i, prose(2000 + i, 20 + i)) for i in range(25)] + [(77, prose(2003, 23)), (78, "solo"), (None, prose(2030, 20))]
+    texts = [prose(i, 60) for i in range(40)] + ["solo", "Solo!", "solo part", prose(2030, 20)]
+    for i in range(0, 40, 3):
+        words = prose(2000 + i % 25, 20 + i % 25).split()
+        texts[i] += " " + " ".join("changed" if k % 7 == i % 7 else w for k, w in enumerate(words)) + " " + prose(90 + i, 30)
+    expected = []
+    for at, text in enumerate(texts):
+        for key, item in items:
+            words, whole = benchmarks.numbers_of(text), benchmarks.numbers_of(item)
+            score = benchmarks.align(whole, words)[0]
+            if score / len(whole) >= 0.5 and (len(whole) >= benchmarks.RUN or len(words) == len(whole)):
+                expected.append((at, key, round(score / len(whole), 6)))
+    rows = frame(spark, texts + texts[:4])
+    found = benchmarks.find_items(rows, spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected += [(at + len(texts), *rest) for at, *rest in expected if at < 4]
+    order = lambda r: tuple(-1 if v is None else v for v in r)
+    assert sorted(((r.doc_id, r.item_id, round(r.likeness, 6)) for r in found), key=order) == sorted(expected, key=order)
+    left = benchmarks.without_copies(rows, spark.createDataFrame(items, "item_id long, text string"))
+    assert left.columns == rows.columns and {r.doc_id for r in left.collect()} == set(range(len(texts) + 4)) - {at for at, *_ in expected}
