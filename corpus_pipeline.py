@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.where(F.size(benchmarks.copies_in(F.col("text"), items)) == 0)
+    return benchmarks.without_copies(docs, items)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
