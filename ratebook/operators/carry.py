@@ -16,7 +16,7 @@ the days that carry ``p``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.calendar import is_working_day, week_day
@@ -32,10 +32,16 @@ def publication_days(days: DataFrame) -> DataFrame:
     return days.where(d.isNotNull() & (d == F.col("date_exchange_rate"))).select(*DAY_KEY).distinct()
 
 
-def carried_days(days: DataFrame) -> DataFrame:
-    """Spine of each publisher's stored span with ``date_exchange_rate``, the publication day it carries."""
+def carried_days(days: DataFrame, until: Column | None = None) -> DataFrame:
+    """Spine of each publisher's stored span with ``date_exchange_rate``, the publication day it carries.
+
+    The spine goes on to the date ``until``, if that is later than the publisher's last stored day.
+    """
     pub = publication_days(days).withColumn("is_pub", F.lit(True))
-    spine = calendar_spine(history_spans(days)).join(pub, DAY_KEY, "left")
+    spans = history_spans(days)
+    if until is not None:
+        spans = spans.withColumn("last_date", F.greatest("last_date", until))
+    spine = calendar_spine(spans).join(pub, DAY_KEY, "left")
     upto = Window.partitionBy("source_id").orderBy("date_valid").rowsBetween(Window.unboundedPreceding, 0)
     carried = spine.withColumn(
         "date_exchange_rate", F.max(F.when(F.col("is_pub"), F.col("date_valid"))).over(upto)
@@ -62,9 +68,9 @@ def quotes_on(rates: DataFrame, carried: DataFrame) -> DataFrame:
     return quotes.join(carried, ["source_id", "date_exchange_rate"])
 
 
-def carry_forward(rates: DataFrame, days: DataFrame) -> DataFrame:
-    """Every calendar day of each publisher's history with the whole latest bulletin on or before it."""
-    return quotes_on(rates, carried_days(days)).select(*FILLED_COLUMNS)
+def carry_forward(rates: DataFrame, days: DataFrame, until: Column | None = None) -> DataFrame:
+    """Every calendar day of each publisher's history with the whole latest bulletin on or before it; see ``carried_days``."""
+    return quotes_on(rates, carried_days(days, until)).select(*FILLED_COLUMNS)
 
 
 def with_day_facts(days: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from ratebook import schemas
 from ratebook.functions.dates import week_start
 from ratebook.operators import weekly
 from ratebook.plans import loads
+from ratebook.plans import sqlparts as q
 from ratebook.plans.store import Store
 from ratebook.sources import tables
 
@@ -121,13 +122,11 @@ def weekly_mart_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_new_days(store, tables.bulletins(spark, tables_dir))
 
 
-def _sql() -> str:
-    """Mart over the stored tables plus every landed day they lack, loaded from its first ok file."""
-    from ratebook.plans import sqlparts as q
+def tables_after_loads() -> str:
+    """SQL of the stored tables plus every landed day they lack, loaded from its first ok file."""
     from ratebook.plans.landing import PARSED_CTE, RANKED_AGAINST_STORED_CTE, RATES_OF_OK_FILES, _day_info_select
 
-    return q.weekly_sql_over(
-        f"""{PARSED_CTE}, {RANKED_AGAINST_STORED_CTE},
+    return f"""{PARSED_CTE}, {RANKED_AGAINST_STORED_CTE},
 chosen AS (SELECT file_id FROM ranked WHERE status = 'ok' AND rk = 1 AND NOT stored),
 new_rates AS ({RATES_OF_OK_FILES} WHERE file_id IN (SELECT file_id FROM chosen)),
 new_days AS ({_day_info_select()} AND file_id IN (SELECT file_id FROM chosen)),
@@ -138,10 +137,7 @@ fx_rates AS (
 fx_days AS (
     SELECT * FROM main.fx_days
     UNION ALL SELECT source_id, date_valid, date_exchange_rate, annual_serial_number, week_day, working_day,
-        correction_needed FROM new_days)""",
-        q.CALENDAR_WEEK,
-        q.WEEKLY_MART_SELECT,
-    )
+        correction_needed FROM new_days)"""
 
 
-WEEKLY_MART_MERGE_SQL = _sql()
+WEEKLY_MART_MERGE_SQL = q.weekly_sql_over(tables_after_loads(), q.CALENDAR_WEEK, q.WEEKLY_MART_SELECT)

@@ -94,3 +94,30 @@ def fetch_bulletins(
     )
     landed.write.parquet(landing_dir)
     return spark.read.schema(schemas.BULLETINS).parquet(landing_dir)
+
+
+ATTEMPTS = 3
+
+
+def body_at(url: str | None, getter: Callable[[str], tuple[int | None, str | None]] = http_get, attempts: int = ATTEMPTS) -> str | None:
+    """The text that an address serves, unchanged; None if there is no address or it serves nothing.
+
+    No answer and a server's error are asked again, up to ``attempts`` requests in all.
+    """
+    for _ in range(attempts if url else 0):
+        status, body = getter(url)
+        if status is not None and status < 500:
+            return body if 200 <= status < 300 else None
+    return None
+
+
+def read_bulletins(urls: DataFrame, getter: Callable[[str], tuple[int | None, str | None]] = http_get) -> DataFrame:
+    """``body`` of each ``(source_id, date_valid, url)``, read from its address when the table is read, without landing it.
+
+    Only the needed addresses are requested: a filter on publishers or dates is applied before, and a query that leaves
+    out ``body`` requests none. Each row of ``urls`` gives one row. An address is asked again each time the
+    table is read, so write it down to use it more than once.
+    """
+    read = F.udf(lambda url: body_at(url, getter), "string", useArrow=True)
+    spread = urls.repartition(urls.sparkSession.sparkContext.defaultParallelism, "source_id", "date_valid")
+    return spread.select("source_id", "date_valid", read("url").alias("body"))

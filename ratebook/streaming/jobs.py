@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.operators import carry
 from ratebook.plans import merge, models
+from ratebook.plans import sqlparts as q
 from ratebook.plans.store import Store
 from ratebook.sources import tables
 from ratebook.streaming import ingest
@@ -55,6 +57,23 @@ def stream_weekly_mart_into(store: Store, landing_path: str, max_files_per_trigg
     return merge.stored_mart(store)
 
 
+def rates_up_to_now(store: Store) -> DataFrame:
+    """Gap-free rates of each publisher up to yesterday, whether or not a file has landed since its last stored day.
+
+    Carried rates are worked out when they are read. So a day appears once it has passed, a late bulletin shows at once
+    in all days that carry it, and a stream that stops leaves nothing half corrected. What is worked out is one row for
+    each publisher and day; a reader who bounds ``date_exchange_rate`` reads only the rates of these days.
+    """
+    return carry.carry_forward(store.rates(), store.days(), until=F.date_sub(F.current_date(), 1))
+
+
+def stream_carry_forward_into(store: Store, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the landing table into ``store``; returns the gap-free rates up to each publisher's last stored day."""
+    stream = ingest.landing_stream(store.spark, landing_path, max_files_per_trigger)
+    ingest.run_ingest(store, stream, f"{store.root}/checkpoints/carry", query_name="carry")
+    return carry.carry_forward(store.rates(), store.days())
+
+
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed files of ``tables_dir`` into a store over its stored tables."""
     store = Store.fresh(spark, "stream-ingest", base_dir=tables_dir)
@@ -71,6 +90,10 @@ def stream_weekly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_weekly_mart_into(store, tables.stream_glob(tables_dir, "rate_bulletins"))
 
 
+def stream_carry_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = Store.fresh(spark, "stream-carry", base_dir=tables_dir)
+    return stream_carry_forward_into(store, tables.stream_glob(tables_dir, "rate_bulletins"))
+
 
 def _sql():
     """Statements of the final results: streaming is checked against one batch over all files."""
@@ -88,3 +111,5 @@ SELECT file_id, source_id, date_valid, status, reason, landed_at FROM parsed WHE
 
 
 STREAM_INGEST_SQL, STREAM_REJECTS_SQL, STREAM_WEEKLY_MART_SQL = _sql()
+STREAM_CARRY_FORWARD_SQL = f"""WITH {merge.tables_after_loads()}, {q.CARRIED_DAYS_CTE}
+{q.CARRY_FORWARD_SELECT}"""

@@ -169,3 +169,24 @@ def test_fetch_lands_each_response(spark, tmp_path):
     assert rows[dt.date(2024, 1, 5)].body == GOOD and rows[dt.date(2024, 1, 5)].http_status == 200
     assert rows[dt.date(2024, 1, 6)].body is None and rows[dt.date(2024, 1, 6)].http_status is None
     assert [r.status for r in B.parse_bulletins(landed).orderBy("date_valid").collect()] == ["ok", "fetch_failed"]
+
+
+def test_bulletins_read_from_their_addresses_ask_only_for_what_is_needed(spark, tmp_path):
+    from ratebook.sources import fetch
+
+    asked = tmp_path / "asked"
+    asked.mkdir()
+
+    def answer(url):
+        # Each request leaves a file; every address fails the first time.
+        tries = len(list(asked.glob(f"{url}-*"))) + 1
+        (asked / f"{url}-{tries}").touch()
+        return {"good": (200, GOOD), "empty": (200, ""), "gone": (404, "no such page"), "down": (None, None)}[url] if tries > 1 else (503, "busy")
+
+    requests = [(1, 5, "good"), (1, 6, "gone"), (2, 5, "empty"), (2, 6, "down"), (3, 5, None)]
+    urls = spark.createDataFrame([(s, dt.date(2024, 1, d), url) for s, d, url in requests], "source_id long, date_valid date, url string")
+    read = fetch.read_bulletins(urls, answer)
+    assert read.select("source_id").count() == 5 and not list(asked.iterdir())
+    assert [tuple(r) for r in read.where("source_id = 1 and date_valid = date'2024-01-05'").collect()] == [(1, dt.date(2024, 1, 5), GOOD)]
+    assert {p.name for p in asked.iterdir()} == {"good-1", "good-2"}
+    assert {(r.source_id, r.date_valid.day): r.body for r in read.collect()} == {(1, 5): GOOD, (1, 6): None, (2, 5): "", (2, 6): None, (3, 5): None}

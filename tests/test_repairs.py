@@ -125,3 +125,15 @@ def test_payments_take_the_latest_complete_bulletin(spark):
     got = payments.convert_payments(made, spark.createDataFrame(rates, schemas.RATES), spark.createDataFrame([info(2), info(4)], schemas.DAYS))
     results = [(None, None), (day(2), 52.0), (day(2), 52.0), (day(2), 230.0), (day(4), None), (None, None)]
     assert not diff(spark_rows(got), [(*p, *r) for p, r in zip(paid, results, strict=True)])
+
+
+def test_balances_are_valued_every_day(spark):
+    rates = [rate(2, price="20.000"), rate(4, price="30.000"), rate(5, "USD", "9.000")]
+    paid = [(7, 1, "EUR", day(2), 2.0), (7, 1, "EUR", day(2), 1.0), (7, 1, "EUR", day(4), -1.0), (8, 1, "EUR", day(1), 5.0), (8, 1, "EUR", day(5), 1.0), (9, 1, "EUR", None, 1.0)]
+    made = spark.createDataFrame(paid, "user_id long, source_id long, currency_code string, paid_on date, amount double")
+    got = payments.revalue_balances(made, spark.createDataFrame(rates, schemas.RATES), spark.createDataFrame([info(2), info(4), info(5)], schemas.DAYS))
+    # The bulletin of the 5th lacks the euro. Account 8 paid before the first bulletin, so its book value stays unknown.
+    first = [(2, 3.0, 60.0, 60.0), (3, 3.0, 60.0, 60.0), (4, 2.0, 30.0, 60.0), (5, 2.0, 30.0, None)]
+    second = [(1, 5.0, None, None), (2, 5.0, None, 100.0), (3, 5.0, None, 100.0), (4, 5.0, None, 150.0), (5, 6.0, None, None)]
+    expected = [(user, day(n), 1, "EUR", *values) for user, rows in ((7, first), (8, second)) for n, *values in rows]
+    assert not diff(spark_rows(got), expected)

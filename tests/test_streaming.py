@@ -155,3 +155,21 @@ def test_a_day_stored_by_another_load_stays(spark):
         assert ingest.load_batch(store, landed(spark, file_id, "2024-01-08", file_id), batch_id, "ingest") is None
     assert {r.status for r in ingest.ingest_report(store).collect()} == {"duplicate"}
     assert [str(r.exchange_rate_amount) for r in store.rates().collect()] == ["9.500"]
+
+
+def test_gap_free_rates_go_on_without_files_and_follow_late_bulletins(spark):
+    store = Store.fresh(spark, "test-carry")
+    shown = lambda: {str(r.date_valid): str(r.exchange_rate_amount) for r in jobs.rates_up_to_now(store).collect()}
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    for file_id, date in ((1, "2024-01-08"), (2, "2024-01-12")):
+        landed(spark, file_id, date, file_id).write.mode("append").parquet(landing)
+        stored = jobs.stream_carry_forward_into(store, landing)
+    assert sorted((str(r.date_valid), str(r.exchange_rate_amount)) for r in stored.collect()) == [(f"2024-01-{n:02}", "1.500") for n in range(8, 12)] + [("2024-01-12", "2.500")]
+    now = shown()
+    yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+    assert now[str(yesterday)] == "2.500" and len(now) == (yesterday - dt.date(2024, 1, 8)).days + 1
+    # A late bulletin counts up to the next publication day.
+    landed(spark, 3, "2024-01-10", 30).write.mode("append").parquet(landing)
+    jobs.stream_carry_forward_into(store, landing)
+    later = shown()
+    assert {d: r for d, r in later.items() if now[d] != r} == {"2024-01-10": "3.500", "2024-01-11": "3.500"} and later.keys() == now.keys()
