@@ -42,3 +42,8 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     out = np.zeros(len(sizes) + 1, np.int32)
     np.cumsum(sizes, out=out[1:])
     return out
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps for later batches. Python workers outlive their tasks and would hold it."""
+    pa.default_memory_pool().release_unused()

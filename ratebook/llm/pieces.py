@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from ratebook.llm.batches import offsets_of, ragged_take, row_slices, text_slices
+from ratebook.llm.batches import offsets_of, ragged_take, release_memory, row_slices, text_slices
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
-#: Distinct words a worker remembers; beyond that it starts afresh. Results do not depend on it.
-REMEMBERED_WORDS = 400_000
+#: Distinct words a task remembers; beyond that it starts afresh. Results do not depend on it.
+REMEMBERED_WORDS = 200_000
 #: Words merged, and identifiers decoded, at once.
 SLICE_WORDS, SLICE_IDS = 40_000, 400_000
 
@@ -244,6 +244,9 @@ def encode(texts: DataFrame, model_path: str, text: str = "text", ids: str = "id
                 flat, sizes = model.encode(texts)
                 full = np.insert(flat, np.cumsum(sizes), model.end_id)
                 yield pa.ListArray.from_arrays(offsets_of(sizes + 1), full.astype(np.int32))
+        # The worker may go on to other work, which needs the memory.
+        model.forget()
+        release_memory()
 
     return texts.withColumn(ids, encoded(F.col(text)))
 
@@ -259,5 +262,6 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids", text: str = "d
             for part in row_slices(batch, SLICE_IDS):
                 sizes = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
                 yield pa.array(model.decode(part.flatten().to_numpy(zero_copy_only=False), sizes), pa.string())
+        release_memory()
 
     return encoded.withColumn(text, decoded(F.col(ids)))
