@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import text_slices
+from ratebook.llm.batches import release_memory, text_slices
 
 KINDS = ("email", "ip", "card", "phone", "account", "secret")
 
@@ -351,10 +351,18 @@ SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end"
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, fixed_form: boolean>>"
 
 
+def forget_words() -> None:
+    """Give back what a task remembers of its words, since its worker may go on to other work."""
+    word_features.cache_clear()
+    trained().known.clear()
+    release_memory()
+
+
 def _spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         for part in text_slices(batch):
             yield pa.array(find_spans(part), SPANS)
+    forget_words()
 
 
 def find_personal_data(texts: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -380,6 +388,7 @@ def _masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         for part in text_slices(batch):
             yield pa.array([masked(t) for t in part], pa.string())
+    forget_words()
 
 
 def mask_personal_data(texts: DataFrame, text: str = "text") -> DataFrame:
