@@ -97,4 +97,4 @@ def weekly_mart_filled(rates: DataFrame, days: DataFrame) -> DataFrame:
     monday = F.when(F.weekday("date_valid") == 0, F.col("date_valid"))
     anchored = spine.withColumn("first_monday", F.min(monday).over(Window.partitionBy("source_id")))
     kept = anchored.where(F.col("date_valid") >= F.col("first_monday")).drop("first_monday")
-    return weekly.to_mart(weekly.aggregate_weeks(quotes_on(rates, with_day_facts(kept)), "calendar"))
+    return weekly.to_mart(weekly.averages(weekly.week_sums(rates, with_day_facts(kept), quoted="date_exchange_rate")))

@@ -16,9 +16,10 @@ Two week keys are supported:
 Plan shape: the anchor is a per-publisher aggregate of the day table; it is
 joined to the day table (one row per publisher-day, so no publisher can skew
 it) and trims it *before* the large join with the rates. The day table grows
-with the number of publishers, so no broadcast of it is asked for: Spark's
-sizes decide, and a sort-merge join on ``(source_id, date_valid)`` can spill. The
-weekly aggregate does a map-side partial aggregation before its own shuffle, so a week group crosses the network once per map task.
+with the number of publishers, so it is not broadcast for weekly averages: a
+sort-merge join can spill. The rates of a currency's week
+are brought into one row before that join (``rates_by_week``), since single
+rates are many times more to shuffle and sort.
 """
 
 from __future__ import annotations
@@ -115,18 +116,52 @@ ADDED_UP = {
 }
 
 
-def week_sums(pairs: DataFrame, mode: str = "calendar") -> DataFrame:
-    """Dates, unit, and the sums (in thousandths) and counts of all and of working days' rates for each week group."""
+def rates_by_week(rates: DataFrame) -> DataFrame:
+    """One row for each calendar week of a publisher's currency; ``by_day`` has sum, number and largest unit of each weekday's rates.
+
+    A week's rates are stored near one another, so map tasks add most of them up before anything is shuffled.
+    """
+    weekday, milli = F.weekday("date_valid"), thousandths(F.col("exchange_rate_amount"))
+    sums = []
+    for day in range(7):
+        here = weekday == day
+        sums += [
+            F.sum(F.when(here, milli)).alias(f"total_{day}"),
+            F.count_if(here).alias(f"n_{day}"),
+            F.max(F.when(here, F.col("currency_ammount"))).alias(f"unit_{day}"),
+        ]
+    names = ["source_id", "week", "country_name", "currency_name", "currency_code"]
+    dated = rates.where(F.col("date_valid").isNotNull()).withColumn("week", week_start(F.col("date_valid")))
+    by_day = [F.struct(*[F.col(f"{name}_{day}").alias(name) for name in ("total", "n", "unit")]) for day in range(7)]
+    return dated.groupBy(*names).agg(*sums).select(*names, F.array(*by_day).alias("by_day"))
+
+
+def week_sums(rates: DataFrame, days: DataFrame, mode: str = "calendar", quoted: str = "date_valid") -> DataFrame:
+    """Dates, unit, and the sums (in thousandths) and counts of all and of working days' rates for each week group.
+
+    ``days`` are the day facts to pair with rates. Each day counts the rates of the date in its column ``quoted``.
+    """
+    # Days take few bytes on disk, from which Spark would take millions of them for small enough to broadcast.
+    by_week = days.withColumn("week", week_start(F.col(quoted))).hint("merge")
+    pairs = rates_by_week(rates).join(by_week, ["source_id", "week"])
+    # The join has dealt the pairs out by this week, so groups of the same weeks need no other shuffle.
+    key = F.col("week") if (mode, quoted) == ("calendar", "date_valid") else week_key(mode)
+    pairs = pairs.select(
+        *[c for c in GROUP_COLUMNS if c != "week_key"],
+        key.alias("week_key"),
+        "date_valid",
+        "working_day",
+        F.get("by_day", F.weekday(quoted)).alias("day"),
+    )
     working = F.col("working_day")
-    milli = thousandths(F.col("exchange_rate_amount"))
-    return pairs.withColumn("week_key", week_key(mode)).groupBy(*GROUP_COLUMNS).agg(
+    return pairs.where("day.n > 0").groupBy(*GROUP_COLUMNS).agg(
         F.min("date_valid").alias("start_date"),
         F.max("date_valid").alias("end_date"),
-        F.max("currency_ammount").alias("currency_ammount"),
-        F.sum(milli).alias("total"),
-        F.count(F.lit(1)).alias("n_rates"),
-        F.sum(F.when(working, milli).otherwise(F.lit(0))).alias("working_total"),
-        F.count_if(working).alias("n_working"),
+        F.max("day.unit").alias("currency_ammount"),
+        F.sum("day.total").alias("total"),
+        F.sum("day.n").alias("n_rates"),
+        F.sum(F.when(working, F.col("day.total")).otherwise(F.lit(0))).alias("working_total"),
+        F.sum(F.when(working, F.col("day.n")).otherwise(F.lit(0))).alias("n_working"),
     )
 
 
@@ -150,14 +185,9 @@ def averages(sums: DataFrame) -> DataFrame:
     )
 
 
-def aggregate_weeks(pairs: DataFrame, mode: str = "calendar") -> DataFrame:
-    """Both weekly averages over already anchored pairs (see ``anchored_pairs``)."""
-    return averages(week_sums(pairs, mode))
-
-
 def weekly_rates(rates: DataFrame, days: DataFrame, mode: str = "calendar") -> DataFrame:
     """Weekly core table: both averages per publisher, week, names and code."""
-    return aggregate_weeks(anchored_pairs(rates, days), mode)
+    return averages(week_sums(rates, anchored_days(days), mode))
 
 
 def week_label(start: Column, end: Column) -> Column:

@@ -46,7 +46,7 @@ def sums_of(rates: DataFrame, days: DataFrame, due: DataFrame, key: str, moved:
     dated = dated.join(due.select("source_id", key).distinct().withColumn("_due", F.lit(True)), ["source_id", key], "left")
     dated = dated.join(moved.withColumn("_moved", F.lit(True)), "source_id", "left")
     chosen = dated.where(F.col("_due") | F.col("_moved")).drop("week", "_due", "_moved")
-    return weekly.week_sums(weekly.join_day_facts(rates, chosen))
+    return weekly.week_sums(rates, chosen)
 
 
 def mart_of_weeks(rates: DataFrame, days: DataFrame, weeks: DataFrame, moved: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def by_month(sums: DataFrame) -> DataFrame:
 
 def build_mart(store: Store) -> None:
     """Write the weekly mart anew from the stored tables."""
-    sums = weekly.week_sums(weekly.anchored_pairs(store.rates(), store.days()))
+    sums = weekly.week_sums(store.rates(), weekly.anchored_days(store.days()))
     store.write_models({"weekly_mart": by_month(sums)}, partition="month")
 
 

@@ -133,3 +133,23 @@ def test_weekly_averages_come_in_reporting_order(spark, small_dir):
     rows = marts.weekly_ordered(spark, small_dir).collect()
     keys = [(r.start_date, r.country_name.encode(), r.currency_code is not None, r.currency_code or "") for r in rows]
     assert len(keys) > 100 and keys == sorted(keys)
+
+
+#: Jobs that average over weeks; none may shuffle single rates, which are many times more than their weeks.
+WEEKLY_JOBS = [marts.weekly_mart]
+
+
+@pytest.mark.parametrize("job", WEEKLY_JOBS, ids=lambda job: job.__name__)
+def test_rates_are_added_up_by_week_before_they_are_shuffled(spark, small_dir, job):
+    settings = {f"spark.sql.{name}utoBroadcastJoinThreshold": "-1" for name in ("a", "adaptive.a")}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "exchange_rate_amount" in line)
+    shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
+    assert any("HashAggregate" in line for line in plan[shuffle:scan])
