@@ -190,3 +190,8 @@ def test_bulletins_read_from_their_addresses_ask_only_for_what_is_needed(spark,
     assert [tuple(r) for r in read.where("source_id = 1 and date_valid = date'2024-01-05'").collect()] == [(1, dt.date(2024, 1, 5), GOOD)]
     assert {p.name for p in asked.iterdir()} == {"good-1", "good-2"}
     assert {(r.source_id, r.date_valid.day): r.body for r in read.collect()} == {(1, 5): GOOD, (1, 6): None, (2, 5): "", (2, 6): None, (3, 5): None}
+
+
+def test_stored_days_are_not_broadcast(spark, small_dir):
+    plan = landing.reject_duplicates(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
