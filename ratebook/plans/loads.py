@@ -143,7 +143,7 @@ def compact(store: Store) -> None:
 
     Readers see the same rows before and after. A stop part-way leaves the old files in use. They stay on disk.
     """
-    store.append(store.rates().hint("rebalance"), store.days().hint("rebalance"), kind="replace")
+    store.append(store.rates(), store.days(), kind="replace")
 
 
 def _today_after_landings(bulletins: DataFrame) -> dt.date:

@@ -278,3 +278,12 @@ def test_rows_without_a_date_are_kept_in_the_year_null(spark):
     assert [(r.source_id, r.date_valid, r.year) for r in spark.table("stage_days").collect()] == [(1, None, None)]
     store.append(rates, days)
     assert {r.year for r in spark.table("stage_rates").collect()} == {None, 2024}
+
+
+def test_compaction_leaves_the_layout_to_the_store(spark, small_dir, monkeypatch):
+    store, given = Store.fresh(spark, "test-compact-once", base_dir=small_dir), []
+    monkeypatch.setattr(store, "append", lambda *tables, **_: given.extend(tables))
+    loads.compact(store)
+    # The store deals rows out by year; doing it here too would shuffle every row twice.
+    assert [t.columns[0] for t in given] == ["source_id"] * 2
+    assert not any("Rebalance" in t._jdf.queryExecution().analyzed().toString() for t in given)
