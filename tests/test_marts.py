@@ -136,7 +136,10 @@ def test_weekly_averages_come_in_reporting_order(spark, small_dir):
 
 
 #: Jobs that average over weeks; none may shuffle single rates, which are many times more than their weeks.
-WEEKLY_JOBS = [marts.weekly_mart]
+WEEKLY_JOBS = [
+    marts.weekly_mart,
+    marts.weekly_mart_month_offset,
+]
 
 
 @pytest.mark.parametrize("job", WEEKLY_JOBS, ids=lambda job: job.__name__)
@@ -150,6 +153,6 @@ def test_rates_are_added_up_by_week_before_they_are_shuffled(spark, small_dir, j
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "exchange_rate_amount" in line)
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "country_name" in line)
     shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
     assert any("HashAggregate" in line for line in plan[shuffle:scan])
