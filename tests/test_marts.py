@@ -139,6 +139,7 @@ def test_weekly_averages_come_in_reporting_order(spark, small_dir):
 WEEKLY_JOBS = [
     marts.weekly_mart,
     marts.weekly_mart_month_offset,
+    marts.weekly_rates_month_offset,
 ]
 
 
