@@ -140,6 +140,7 @@ WEEKLY_JOBS = [
     marts.weekly_mart,
     marts.weekly_mart_month_offset,
     marts.weekly_rates_month_offset,
+    marts.weekly_quote_unit,
 ]
 
 
