@@ -141,6 +141,7 @@ WEEKLY_JOBS = [
     marts.weekly_mart_month_offset,
     marts.weekly_rates_month_offset,
     marts.weekly_quote_unit,
+    marts.weekly_avg_all_days,
 ]
 
 
