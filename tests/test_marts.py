@@ -142,6 +142,7 @@ WEEKLY_JOBS = [
     marts.weekly_rates_month_offset,
     marts.weekly_quote_unit,
     marts.weekly_avg_all_days,
+    marts.weekly_rates,
 ]
 
 
