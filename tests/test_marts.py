@@ -143,6 +143,7 @@ WEEKLY_JOBS = [
     marts.weekly_quote_unit,
     marts.weekly_avg_all_days,
     marts.weekly_rates,
+    marts.weekly_avg_working_days,
 ]
 
 
