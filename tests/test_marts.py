@@ -144,6 +144,7 @@ WEEKLY_JOBS = [
     marts.weekly_avg_all_days,
     marts.weekly_rates,
     marts.weekly_avg_working_days,
+    marts.weekly_bounds,
 ]
 
 
