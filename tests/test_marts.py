@@ -145,6 +145,7 @@ WEEKLY_JOBS = [
     marts.weekly_rates,
     marts.weekly_avg_working_days,
     marts.weekly_bounds,
+    marts.weekly_ordered,
 ]
 
 
