@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ratebook.plans import marts
+from ratebook.plans import filled, marts
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -146,6 +146,7 @@ WEEKLY_JOBS = [
     marts.weekly_avg_working_days,
     marts.weekly_bounds,
     marts.weekly_ordered,
+    filled.weekly_mart_filled,
 ]
 
 
