@@ -117,23 +117,19 @@ ADDED_UP = {
 
 
 def rates_by_week(rates: DataFrame) -> DataFrame:
-    """One row for each calendar week of a publisher's currency; ``by_day`` has sum, number and largest unit of each weekday's rates.
+    """The sum (``totals``) and number (``counts``) of each weekday's rates, for a calendar week of a publisher's currency and unit.
 
-    A week's rates are stored near one another, so map tasks add most of them up before anything is shuffled.
+    A week's rates are stored near one another, so map tasks add most of them up before anything is shuffled. The unit
+    seldom changes, so it is a key: one for each weekday would make every row a third longer.
     """
     weekday, milli = F.weekday("date_valid"), thousandths(F.col("exchange_rate_amount"))
-    sums = []
-    for day in range(7):
-        here = weekday == day
-        sums += [
-            F.sum(F.when(here, milli)).alias(f"total_{day}"),
-            F.count_if(here).alias(f"n_{day}"),
-            F.max(F.when(here, F.col("currency_ammount"))).alias(f"unit_{day}"),
-        ]
-    names = ["source_id", "week", "country_name", "currency_name", "currency_code"]
+    totals = [F.sum(F.when(weekday == day, milli)).alias(f"total_{day}") for day in range(7)]
+    counts = [F.count_if(weekday == day).alias(f"n_{day}") for day in range(7)]
+    names = ["source_id", "week", "country_name", "currency_name", "currency_code", "currency_ammount"]
     dated = rates.where(F.col("date_valid").isNotNull()).withColumn("week", week_start(F.col("date_valid")))
-    by_day = [F.struct(*[F.col(f"{name}_{day}").alias(name) for name in ("total", "n", "unit")]) for day in range(7)]
-    return dated.groupBy(*names).agg(*sums).select(*names, F.array(*by_day).alias("by_day"))
+    # Flat arrays take far fewer bytes in the join's shuffle than a structure for each day.
+    by_day = [F.array(*[f"{name}_{day}" for day in range(7)]).alias(to) for name, to in (("total", "totals"), ("n", "counts"))]
+    return dated.groupBy(*names).agg(*totals, *counts).select(*names, *by_day)
 
 
 def week_sums(rates: DataFrame, days: DataFrame, mode: str = "calendar", quoted: str = "date_valid") -> DataFrame:
@@ -149,19 +145,21 @@ def week_sums(rates: DataFrame, days: DataFrame, mode: str = "calendar", quoted:
     pairs = pairs.select(
         *[c for c in GROUP_COLUMNS if c != "week_key"],
         key.alias("week_key"),
+        "currency_ammount",
         "date_valid",
         "working_day",
-        F.get("by_day", F.weekday(quoted)).alias("day"),
+        F.get("totals", F.weekday(quoted)).alias("total"),
+        F.get("counts", F.weekday(quoted)).alias("n"),
     )
     working = F.col("working_day")
-    return pairs.where("day.n > 0").groupBy(*GROUP_COLUMNS).agg(
+    return pairs.where("n > 0").groupBy(*GROUP_COLUMNS).agg(
         F.min("date_valid").alias("start_date"),
         F.max("date_valid").alias("end_date"),
-        F.max("day.unit").alias("currency_ammount"),
-        F.sum("day.total").alias("total"),
-        F.sum("day.n").alias("n_rates"),
-        F.sum(F.when(working, F.col("day.total")).otherwise(F.lit(0))).alias("working_total"),
-        F.sum(F.when(working, F.col("day.n")).otherwise(F.lit(0))).alias("n_working"),
+        F.max("currency_ammount").alias("currency_ammount"),
+        F.sum("total").alias("total"),
+        F.sum("n").alias("n_rates"),
+        F.sum(F.when(working, F.col("total")).otherwise(F.lit(0))).alias("working_total"),
+        F.sum(F.when(working, F.col("n")).otherwise(F.lit(0))).alias("n_working"),
     )
 
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from ratebook import schemas
+from ratebook.operators import weekly
 from ratebook.plans import filled, marts
+from ratebook.sources import tables
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -164,3 +170,19 @@ def test_rates_are_added_up_by_week_before_they_are_shuffled(spark, small_dir, j
     scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "country_name" in line)
     shuffle = max(i for i, line in enumerate(plan[:scan]) if "Exchange" in line)
     assert any("HashAggregate" in line for line in plan[shuffle:scan])
+
+
+def test_week_rows_are_flat(spark, small_dir):
+    # A structure for each weekday makes the rows longer that the join with the days shuffles.
+    by_week = weekly.rates_by_week(tables.rates(spark, small_dir))
+    assert not any("struct" in kind for _, kind in by_week.dtypes)
+
+
+def test_unit_changed_within_a_week_keeps_one_row(spark):
+    # Made-up rates of Monday to Wednesday, the last for 100 units instead of 1.
+    rates = [("2024-01-08", "10", 1), ("2024-01-09", "11", 1), ("2024-01-10", "900", 100)]
+    rates = spark.createDataFrame([(1, dt.date.fromisoformat(d), "EMU", "euro", n, "EUR", Decimal(v)) for d, v, n in rates], schemas.RATES)
+    days = spark.createDataFrame([(1, r.date_valid, r.date_valid, 1, r.date_valid.weekday(), True, False) for r in rates.collect()], schemas.DAYS)
+    for mode in weekly.WEEK_MODES:
+        (week,) = weekly.weekly_rates(rates, days, mode).collect()
+        assert (week.currency_ammount, week.exchange_rate_average_all_days) == (100, Decimal("307.000"))
