@@ -116,13 +116,12 @@ def load_batch(store: Store, batch: DataFrame, batch_id: int, query_name: str) -
         loaded = report.where("stores")
         picked = parsed.join(loaded.select("file_id"), "file_id", "left_semi")
         rates, days = B.rates_of(picked).select(*schemas.RATE_COLUMNS), B.day_info_of(picked).select(*schemas.DAY_COLUMNS)
-        kind = "note" if loaded.isEmpty() else "append"
+        kind, kept = "note" if loaded.isEmpty() else "append", None
         replaced = loaded.where("replaces").select(*DAY_KEY)
         if not replaced.isEmpty():
             kind = "replace"
-            pairs = ((store.rates(), rates), (store.days(), days))
-            rates, days = (old.join(replaced, same_day(old, replaced), "left_anti").unionByName(new) for old, new in pairs)
-        load_id = store.append(rates, days, kind, source, extras={f"{query_name}_report": report.drop("replaces")})
+            kept = [old.join(replaced, same_day(old, replaced), "left_anti") for old in (store.rates(), store.days())]
+        load_id = store.append(rates, days, kind, source, {f"{query_name}_report": report.drop("replaces")}, kept)
     finally:
         parsed.unpersist()
     return None if kind == "note" else load_id

@@ -55,6 +55,30 @@ def test_last_delivery_replaces_the_whole_day_once(spark):
     assert repairs.correct_days(store, files).isEmpty()
 
 
+def test_days_are_compared_by_their_rows_in_any_order(spark):
+    # Made-up days: the same rates in another order, a name in the wrong column, one rate twice, and none stored.
+    usd = (None, "dollar", 1, "USD", Decimal(20))
+    before = {2: [rate(2)[2:], usd], 3: [usd], 4: [usd]}
+    after = {2: [usd, rate(2)[2:]], 3: [("dollar", None, *usd[2:])], 4: [usd, usd], 5: [usd]}
+    made = lambda side: spark.createDataFrame([(1, day(n), *row) for n, rows in side.items() for row in rows], schemas.RATES)
+    chosen = spark.createDataFrame([(1, day(n), n) for n in after], "source_id long, date_valid date, file_id long")
+    delivered = made(after).withColumn("file_id", F.dayofmonth("date_valid").cast("long"))
+    compared = repairs.compare_days(chosen, made(before), delivered, schemas.RATE_COLUMNS, "rates")
+    found = spark_rows(compared.select("file_id", "rates_changed", "rates_before", "rates_after"))
+    assert sorted(found) == [(2, False, 2, 2), (3, True, 1, 1), (4, True, 1, 2), (5, True, None, 1)]
+
+
+def test_kept_rows_are_not_shuffled_when_days_are_replaced(spark):
+    store = store_of(spark, [rate(n) for n in range(1, 29)], [info(n) for n in range(1, 29)])
+    # Each file of the kept rates becomes one, whose rows keep their order; a shuffle would bring all into one file.
+    kept = store.rates().repartitionByRange(4, "date_valid"), store.days()
+    store.append(spark.createDataFrame([rate(30)], schemas.RATES), spark.createDataFrame([info(30)], schemas.DAYS), "replace", kept=kept)
+    files = store.rates().groupBy(F.input_file_name()).agg(F.min("date_valid").alias("first"), F.max("date_valid").alias("last"))
+    spans = sorted((r.first, r.last) for r in files.select("first", "last").collect())
+    assert len(spans) == 5 and all(one[1] < other[0] for one, other in zip(spans, spans[1:]))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_changes_equal_the_difference_of_two_full_marts(spark, small_dir):
     changes = repairs.weekly_mart_changes(spark, small_dir)
     store, files = Store.fresh(spark, "test-changes", base_dir=small_dir), tables.bulletins(spark, small_dir)
