@@ -70,35 +70,58 @@ def stored_mart(store: Store) -> DataFrame:
     return weekly.to_mart(weekly.averages(store.model("weekly_mart", schemas.STORED_MART)))
 
 
+def written(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` worked out once and read back from a scratch folder of the store, so that Spark knows how few they are."""
+    path = store.scratch(name)
+    rows.write.parquet(path)
+    return store.spark.read.schema(rows.schema).parquet(path)
+
+
+def rates_to_add(store: Store, new_days: DataFrame, moved: DataFrame) -> DataFrame:
+    """Rates that hold all those of ``new_days`` and of ``moved`` publishers, but few others.
+
+    They were loaded since the mart's last update, or stored before without a day row, which kept them out of the mart.
+    """
+    included = store.included_commit() or ""
+    if not store.loads_since(included).where("kind = 'replace'").isEmpty():
+        return store.rates()
+    before, rates = store.rates_around(included)
+    early = written(store, "early", before.select(*DAY_KEY).distinct().join(new_days, DAY_KEY, "left_semi"))
+    if not early.isEmpty():
+        rates = rates.unionByName(before.join(early, DAY_KEY, "left_semi"))
+    if not moved.isEmpty():
+        rates = rates.join(moved, "source_id", "left_anti").unionByName(store.rates().join(moved, "source_id", "left_semi"))
+    return rates
+
+
 def merge_weeks(store: Store, changed_days: DataFrame, moved: DataFrame, only_new: bool = False) -> None:
     """Bring the stored mart up to date after ``changed_days`` were stored and the first Monday of ``moved`` publishers changed.
 
     ``only_new`` tells that none of these days was stored before; their sums are then added to those of their weeks. Else
     touched weeks are summed up anew. Months without any keep their files.
     """
-    weeks, spark = touched_weeks(changed_days), store.spark
-    old = store.model("weekly_mart", schemas.STORED_MART).withColumn("week", F.col("week_key"))
-    touched = old.join(weeks, ["source_id", "week"], "left_semi")
+    moved = written(store, "moved", moved)
+    old = store.model("weekly_mart", schemas.STORED_MART)
+    kept, due = old.join(moved, "source_id", "left_anti"), old.join(moved, "source_id", "left_semi").select("month")
     if only_new:
-        new_sums = sums_of(store.rates(), store.days(), changed_days, "date_valid", moved)
-        before = touched.join(moved, "source_id", "left_anti").select(*new_sums.columns)
-        sums = weekly.add_up(before.unionByName(new_sums))
+        sums = sums_of(rates_to_add(store, changed_days, moved), store.days(), changed_days, "date_valid", moved)
     else:
-        sums = sums_of(store.rates(), store.days(), weeks, "week", moved)
-    path = store.scratch("weeks")
-    by_month(sums).write.parquet(path)
-    recomputed = spark.read.schema(schemas.STORED_MART).parquet(path)
-    due = touched.select("month").union(old.join(moved, "source_id", "left_semi").select("month"))
+        weeks = touched_weeks(changed_days).withColumnRenamed("week", "week_key")
+        sums = sums_of(store.rates(), store.days(), weeks.withColumnRenamed("week_key", "week"), "week", moved)
+        due = due.union(old.join(weeks, ["source_id", "week_key"], "left_semi").select("month"))
+        kept = kept.join(weeks, ["source_id", "week_key"], "left_anti")
+    recomputed = written(store, "weeks", by_month(sums))
     # At most one value for each month of the calendar.
     months = lambda rows: {r.month for r in rows.select("month").distinct().collect()}
     new, gone = months(recomputed), months(due)
-    kept = old.join(weeks, ["source_id", "week"], "left_anti").join(moved, "source_id", "left_anti").drop("week")
     left = gone - new and months(kept.where(F.col("month").isin(*(gone - new))))
+    # Only sums of new days share a week with rows that are kept.
+    merged = lambda rows: by_month(weekly.add_up(rows.unionByName(recomputed))) if only_new else rows.unionByName(recomputed)
     if gone - new - set(left):
         # A month lost all its rows, which replacing its files by new ones cannot express.
-        store.write_models({"weekly_mart": kept.unionByName(recomputed)}, partition="month")
+        store.write_models({"weekly_mart": merged(kept)}, partition="month")
     elif new | gone:
-        store.update_model("weekly_mart", kept.where(F.col("month").isin(*(new | gone))).unionByName(recomputed), "month")
+        store.update_model("weekly_mart", merged(kept.where(F.col("month").isin(*(new | gone)))), "month")
 
 
 def load_missing_days(store: Store, bulletins: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ class Store:
         """
         self._prepare()
         columns = ", ".join(SCHEMAS[table].fieldNames())
-        commits = f"(SELECT * FROM parquet.`{self.root}/commits`" + (f" WHERE seq <= '{until}')" if until else ")")
+        commits = f"(SELECT * FROM parquet.`{self.root}/commits`" + (")" if until is None else f" WHERE seq <= '{until}')")
         text = f"""SELECT {columns}, CAST(year AS INT) AS year FROM parquet.`{self.root}/{table}` WHERE load IN (
     SELECT load FROM {commits}
     WHERE seq >= (SELECT coalesce(max(seq), '') FROM {commits} WHERE kind = 'replace'))"""
@@ -174,6 +174,14 @@ WHERE (SELECT count(*) FROM {commits} WHERE kind = 'replace') = 0"""
     def days(self) -> DataFrame:
         return self._now("days")
 
+    def rates_around(self, commit: str) -> tuple[DataFrame, DataFrame]:
+        """The rates that were visible at the marker ``commit``, and those of the loads appended after it."""
+        before = self.spark.sql(self.table_sql("rates", commit)).drop("year")
+        columns = ", ".join(schemas.RATE_COLUMNS)
+        after = f"""SELECT {columns} FROM parquet.`{self.root}/rates`
+WHERE load IN (SELECT load FROM parquet.`{self.root}/commits` WHERE seq > '{commit}')"""
+        return before, self.spark.sql(after)
+
     # ----- writers ----------------------------------------------------
     def reset(self, source: str | None = None) -> str:
         """Replace both tables with empty ones of the declared schema; returns the load id."""

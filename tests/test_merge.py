@@ -68,6 +68,23 @@ def test_a_new_day_is_added_without_reading_its_week_again(spark):
     assert [(str(r.end_date), str(r.exchange_rate_average_all_days)) for r in merge.stored_mart(store).collect()] == [("2024-01-06", "7.000")]
 
 
+def test_only_rates_of_new_days_are_read_to_be_added(spark):
+    # The 3rd has rates but no day row when the mart is built.
+    store = Store.fresh(spark, "test-early")
+    rates, days = stored(spark, "2024-01-01", "2024-01-02", "2024-01-03")
+    store.append(rates, days.where("date_valid < '2024-01-03'"))
+    merge.build_mart(store)
+    old_days, (new_rates, _) = store.days(), stored(spark, "2024-01-04")
+    added = stored(spark, "2024-01-03", "2024-01-04")[1]
+    store.append(new_rates, added)
+    moved = merge.moved_anchors(old_days, store.days())
+    read = merge.rates_to_add(store, added, moved)
+    assert sorted(r.date_valid.day for r in read.collect()) == [3, 4]
+    merge.merge_weeks(store, added, moved, only_new=True)
+    full = weekly.weekly_mart(store.rates(), store.days())
+    assert not diff(spark_rows(merge.stored_mart(store)), spark_rows(full))
+
+
 def test_a_month_that_loses_its_weeks_is_gone(spark):
     store = Store.fresh(spark, "test-gone")
     store.append(*stored(spark, "2023-11-06", "2024-01-01"))
